@@ -1,11 +1,12 @@
-"""Consecutive surrogate keys in a total order, assigned in parallel.
-
-A global ``row_number()`` window would pull every row into one task. Instead the
-rows are cut into ranges of the leading order column at approximate quantiles,
-each range is numbered on its own, and each range's offset is the number of rows
-in the ranges before it. The offsets table has one row per range, so it is
-bounded by the range count and safe to broadcast. The ids depend only on the
-order, never on where the cuts fall, so any partitioning gives the same ids.
+"""Running counts in a total order, computed in parallel: surrogate keys and ranks.
+
+A global window (``row_number()`` or a running sum with no partition) pulls every
+row into one task. Instead the rows are cut into ranges of the leading order
+column at approximate quantiles; each range is summed on its own, and each
+range's offset is the total of the ranges before it. The offsets table has one
+row per range, so it is bounded by the range count and safe to broadcast. The
+result depends only on the order, never on where the cuts fall, so any
+partitioning of the input gives the same numbers.
 """
 
 from __future__ import annotations
@@ -21,27 +22,37 @@ def _range_of(lead: Column, cuts: list) -> Column:
     return expr
 
 
-def consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str, start: int,
-                    ranges: int | None = None) -> DataFrame:
-    """Add ``id_col`` numbering the rows start, start+1, ... by ``order_cols``.
+def running_total_before(df: DataFrame, order_cols: list[str], weight: Column, out_col: str,
+                         ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``weight`` over all rows strictly before each row.
 
-    ``order_cols`` must identify rows uniquely; the first one must be numeric and
-    non-null. The input is checkpointed once so that it is read consistently.
+    ``order_cols`` (ascending) must identify rows uniquely; the first one must be
+    numeric and non-null. The input is checkpointed once, so it is read
+    consistently and its lineage is cut.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = df.checkpoint(eager=True)
+    base = df.withColumn("_w", weight).checkpoint(eager=True)
     lead = order_cols[0]
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(q for q in base.approxQuantile(lead, probs, 0.01) if q is not None))
     ranged = base.withColumn("_range", _range_of(F.col(lead), cuts))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy("_range").agg(F.sum("_w").alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_range").orderBy(*order_cols)
+    within = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
     return (
         ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
-        .drop("_range", "_offset")
+        .withColumn(out_col, (F.col("_offset") + F.coalesce(F.sum("_w").over(within), F.lit(0)))
+                    .cast("long"))
+        .drop("_range", "_offset", "_w")
     )
+
+
+def consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str, start: int,
+                    ranges: int | None = None) -> DataFrame:
+    """Add ``id_col`` numbering the rows start, start+1, ... in ``order_cols`` order."""
+    out = running_total_before(df, order_cols, F.lit(1), "_before", ranges)
+    return out.withColumn(id_col, (F.col("_before") + F.lit(start)).cast("long")).drop("_before")
