@@ -6,7 +6,9 @@ column at approximate quantiles; each range is summed on its own, and each
 range's offset is the total of the ranges before it. The offsets table has one
 row per range, so it is bounded by the range count and safe to broadcast. The
 result depends only on the order, never on where the cuts fall, so any
-partitioning of the input gives the same numbers.
+partitioning of the input gives the same numbers. Inputs whose stored copy
+holds at most ``SINGLE_TASK_ROWS`` rows (a food vocabulary, a list of distinct
+totals) skip the cutting and use one ordered window.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def _range_of(lead: Column, cuts: list) -> Column:
     expr = F.lit(len(cuts))
@@ -22,18 +26,27 @@ def _range_of(lead: Column, cuts: list) -> Column:
     return expr
 
 
+# Inputs up to this many rows are summed in one ordered window: their size is
+# checked on the stored copy, so the single task has a proven bound.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def running_total_before(df: DataFrame, order_cols: list[str], weight: Column, out_col: str,
                          ranges: int | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``weight`` over all rows strictly before each row.
 
     ``order_cols`` (ascending) must identify rows uniquely; the first one must be
-    numeric and non-null. The input is checkpointed once, so it is read
-    consistently and its lineage is cut.
+    numeric and non-null. The input is written once to the shared work folder,
+    so it is read consistently and its lineage is cut.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = df.withColumn("_w", weight).checkpoint(eager=True)
+    base = materialize(df.withColumn("_w", weight), "ordered")
+    if base.count() <= SINGLE_TASK_ROWS:
+        whole = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return (base.withColumn(out_col, F.coalesce(F.sum("_w").over(whole), F.lit(0)).cast("long"))
+                .drop("_w"))
     lead = order_cols[0]
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(q for q in base.approxQuantile(lead, probs, 0.01) if q is not None))

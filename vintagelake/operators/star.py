@@ -1,23 +1,28 @@
 """The star schema: wines, wineries, regions, foods and the wine-food bridge.
 
-``build_star`` composes the operators lazily; nothing runs until a table is
-written or queried. Ratings are averaged per wine before they meet the wine
-table, so the hot wine (a tenth of all ratings) is reduced map-side and the
-join sees one row per wine.
+``Star`` builds each table on first use. Two intermediates feed many tables and
+every dashboard query: the validated current wines and the rated wine table.
+Each is cut from its lineage once by writing it as a table in the session's
+shared checkpoint folder, so a query that uses them in several branches reads a
+stored copy instead of re-running the window and the rating aggregation per
+branch, and a lost executor never forces a rebuild from the raw feeds. Ratings
+are averaged per wine before they meet the wine table, so the hot wine (a tenth
+of all ratings) is reduced map-side and the join sees one row per wine.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import rounded_mean_from_tenths, tenths
+from ..session import materialize
 from ..sources.feeds import Feeds
 from .current import current_wineries, current_wines, unique_ratings
 from .pairings import bridge, explode_elements, food_dimension, food_keys
-from .validation import validate_wines
+from .validation import accepted_of, quarantine_of, with_reasons
 
 
 def average_ratings(ratings: DataFrame) -> DataFrame:
@@ -55,19 +60,63 @@ def rated_wine_dimension(accepted: DataFrame, averages: DataFrame) -> DataFrame:
         F.col("avg_rating").alias("Avg_Rating"))
 
 
-@dataclass
 class Star:
-    """The five star tables and the intermediates they are built from."""
-
-    wines_table: DataFrame
-    wineries_table: DataFrame
-    regions_table: DataFrame
-    harmonize_table: DataFrame
-    joined_table: DataFrame
-    accepted: DataFrame
-    quarantine: DataFrame
-    elements: DataFrame
-    food_keys: DataFrame
+    """The five star tables of a set of feeds and the intermediates they come from.
+
+    Pass ``checked`` (current wines with their ``reasons`` column) to build from an
+    already written copy of the validated wines.
+    """
+
+    def __init__(self, feeds: Feeds, checked: DataFrame | None = None):
+        self.feeds = feeds
+        self._checked = checked
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        if self._checked is not None:
+            return self._checked
+        return materialize(with_reasons(current_wines(self.feeds.wines), self.feeds.wineries),
+                           "checked_wines")
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return accepted_of(self.checked)
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return quarantine_of(self.checked)
+
+    @cached_property
+    def elements(self) -> DataFrame:
+        return explode_elements(self.accepted)
+
+    @cached_property
+    def food_keys(self) -> DataFrame:
+        return food_keys(self.elements)
+
+    @cached_property
+    def harmonize_table(self) -> DataFrame:
+        return food_dimension(self.food_keys, self.feeds.pictures)
+
+    @cached_property
+    def joined_table(self) -> DataFrame:
+        return bridge(self.elements, self.accepted, self.harmonize_table)
+
+    @cached_property
+    def regions_table(self) -> DataFrame:
+        return region_dimension(self.accepted)
+
+    @cached_property
+    def wineries_table(self) -> DataFrame:
+        return winery_dimension(current_wineries(self.feeds.wineries))
+
+    @cached_property
+    def averages(self) -> DataFrame:
+        return average_ratings(unique_ratings(self.feeds.ratings))
+
+    @cached_property
+    def wines_table(self) -> DataFrame:
+        return materialize(rated_wine_dimension(self.accepted, self.averages), "wines_table")
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -79,28 +128,6 @@ class Star:
         }
 
 
-def accepted_and_quarantine(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
-    return validate_wines(current_wines(feeds.wines), feeds.wineries)
-
-
-def build_star(feeds: Feeds, accepted: DataFrame | None = None,
-               quarantine: DataFrame | None = None) -> Star:
-    """Compose the star tables from the feeds (lazy, apart from the food keys'
-    small checkpoint). Pass ``accepted`` to build from an already written copy."""
-    if accepted is None:
-        accepted, quarantine = accepted_and_quarantine(feeds)
-    elements = explode_elements(accepted)
-    keys = food_keys(elements)
-    foods = food_dimension(keys, feeds.pictures)
-    averages = average_ratings(unique_ratings(feeds.ratings))
-    return Star(
-        wines_table=rated_wine_dimension(accepted, averages),
-        wineries_table=winery_dimension(current_wineries(feeds.wineries)),
-        regions_table=region_dimension(accepted),
-        harmonize_table=foods,
-        joined_table=bridge(elements, accepted, foods),
-        accepted=accepted,
-        quarantine=quarantine,
-        elements=elements,
-        food_keys=keys,
-    )
+def build_star(feeds: Feeds, checked: DataFrame | None = None) -> Star:
+    """The star schema of ``feeds``; each table is built when first used."""
+    return Star(feeds, checked)

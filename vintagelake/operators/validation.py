@@ -23,8 +23,8 @@ WINE_REQUIRED = ["winename", "type", "elaborate", "abv", "body", "acidity", "cou
                  "regionid", "regionname", "wineryid"]
 
 
-def quarantine_reasons(current: DataFrame, winery_feed: DataFrame) -> DataFrame:
-    """One row per failing current wine and reason: wineid, fetched_at, reason."""
+def with_reasons(current: DataFrame, winery_feed: DataFrame) -> DataFrame:
+    """Current wines with ``reasons``, the array of checks each one fails (one pass)."""
     known = winery_feed.where(F.col("wineryid").isNotNull()).select(
         "wineryid", F.lit(True).alias("_known")).distinct()
     w = current.join(known, "wineryid", "left")
@@ -43,15 +43,20 @@ def quarantine_reasons(current: DataFrame, winery_feed: DataFrame) -> DataFrame:
         F.when(length_bad, F.lit("length")),
         F.when(winery_bad, F.lit("winery")),
     ))
-    return w.select("wineid", "fetched_at", F.explode(reasons).alias("reason"))
+    return w.select(*current.columns, reasons.alias("reasons"))
 
 
-def accepted_wines(current: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Current wines that no check rejected."""
-    return current.join(quarantine.select("wineid").distinct(), "wineid", "left_anti")
+def quarantine_of(checked: DataFrame) -> DataFrame:
+    """One row per failing wine and reason: wineid, fetched_at, reason."""
+    return checked.select("wineid", "fetched_at", F.explode("reasons").alias("reason"))
+
+
+def accepted_of(checked: DataFrame) -> DataFrame:
+    """Current wines that no check rejected, with their source columns."""
+    return checked.where(F.size("reasons") == 0).drop("reasons")
 
 
 def validate_wines(current: DataFrame, winery_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split current wines into (accepted, quarantine)."""
-    quarantine = quarantine_reasons(current, winery_feed)
-    return accepted_wines(current, quarantine), quarantine
+    checked = with_reasons(current, winery_feed)
+    return accepted_of(checked), quarantine_of(checked)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..operators import current as cur
 from ..operators import pairings as pair
 from ..operators.star import build_star
-from ..operators.validation import validate_wines
-from ..session import run_folder
+from ..operators.validation import accepted_of, quarantine_of, with_reasons
+from ..session import materialize, run_folder
 from ..sources.feeds import Feeds
 
 
@@ -29,18 +29,16 @@ def validate_wine_feed(spark: SparkSession, folder: str, target: str | None = No
     fetched_at, reason); return the quarantine as written."""
     feeds = Feeds.load(spark, folder)
     target = target or run_folder(spark, "validated")
-    accepted, quarantine = validate_wines(cur.current_wines(feeds.wines), feeds.wineries)
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    written = spark.read.parquet(f"{target}/quarantine")
-    accepted.join(written.select("wineid").distinct(), "wineid", "left_anti") \
-        .write.mode("overwrite").parquet(f"{target}/accepted")
-    return written
+    checked = materialize(with_reasons(cur.current_wines(feeds.wines), feeds.wineries),
+                          "checked_wines")
+    quarantine_of(checked).write.mode("overwrite").parquet(f"{target}/quarantine")
+    accepted_of(checked).write.mode("overwrite").parquet(f"{target}/accepted")
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 def _elements(spark: SparkSession, folder: str):
-    feeds = Feeds.load(spark, folder)
-    accepted, _ = validate_wines(cur.current_wines(feeds.wines), feeds.wineries)
-    return feeds, accepted, pair.explode_elements(accepted)
+    star = build_star(Feeds.load(spark, folder))
+    return star.feeds, star.accepted, star.elements
 
 
 def explode_pairings(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,9 +76,7 @@ def winery_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def rated_wine_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted wines with ratings and their exactly rounded average rating."""
-    feeds, accepted, _ = _elements(spark, folder)
-    from ..operators.star import average_ratings, rated_wine_dimension as wines
-    return wines(accepted, average_ratings(cur.unique_ratings(feeds.ratings)))
+    return build_star(Feeds.load(spark, folder)).wines_table
 
 
 def foods_without_picture(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,11 +91,12 @@ def write_star(spark: SparkSession, feeds: Feeds, target: str) -> dict[str, str]
     Every write replaces its folder, so a rerun, or a run restarted after a stop,
     ends with the same files as one clean run. Returns table name -> path.
     """
-    accepted, quarantine = validate_wines(cur.current_wines(feeds.wines), feeds.wineries)
-    quarantine.write.mode("overwrite").parquet(f"{target}/_quarantine")
-    accepted.write.mode("overwrite").parquet(f"{target}/_accepted")
-    stored = spark.read.parquet(f"{target}/_accepted")
-    star = build_star(feeds, accepted=stored, quarantine=spark.read.parquet(f"{target}/_quarantine"))
+    checked = with_reasons(cur.current_wines(feeds.wines), feeds.wineries)
+    checked.write.mode("overwrite").parquet(f"{target}/_checked")
+    stored = spark.read.parquet(f"{target}/_checked")
+    quarantine_of(stored).write.mode("overwrite").parquet(f"{target}/_quarantine")
+    accepted_of(stored).write.mode("overwrite").parquet(f"{target}/_accepted")
+    star = build_star(feeds, checked=stored)
     paths = {}
     for name, df in star.tables().items():
         path = f"{target}/{name}"
