@@ -107,3 +107,9 @@ def dedupe_ratings(spark: SparkSession, folder: str, target: str | None = None)
     target = target or run_folder(spark, "ratings_deduplicated")
     rating_copies(Feeds.load(spark, folder).ratings).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def similar_wines_by_foods(spark: SparkSession, folder: str) -> DataFrame:
+    """For each bridged wine, the five wines whose pictured food sets are most alike."""
+    from ..operators.similarity import similar_wines
+    return similar_wines(_star(spark, folder).joined_table)
