@@ -112,7 +112,10 @@ class Star:
 
     @cached_property
     def averages(self) -> DataFrame:
-        return average_ratings(unique_ratings(self.feeds.ratings))
+        # Copies of a rating id are identical rows, so filtering before the
+        # de-duplication is equivalent, and lets the filter reach the scan.
+        scored = self.feeds.ratings.where(F.col("wineid").isNotNull() & F.col("rating").isNotNull())
+        return average_ratings(unique_ratings(scored))
 
     @cached_property
     def wines_table(self) -> DataFrame:
