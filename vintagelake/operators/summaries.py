@@ -207,7 +207,8 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     The draw is a hash of the row's key and the seed, so a seed always returns the
     same sample however the data is partitioned or re-run after a failure.
     """
-    u = (F.xxhash64(F.col(key), F.lit(seed)) & F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    bits = F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
+    u = bits.cast("double") / float(1 << 53)
     return df.where(u < F.lit(fraction))
 
 
