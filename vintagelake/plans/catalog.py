@@ -3,7 +3,8 @@
 Each function takes a Spark session and the folder holding the four landed
 feeds (``wine_feed``, ``winery_feed``, ``rating_feed``, ``picture_feed`` as
 Parquet) and returns a DataFrame. Jobs that must leave tables behind write them
-under a new folder below the session's shared work folder, or under ``target``.
+under a new folder below the session's shared work folder, or under ``target``,
+which must not exist yet: jobs never delete what they did not create.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ def validate_wine_feed(spark: SparkSession, folder: str, target: str | None = No
     target = target or run_folder(spark, "validated")
     checked = materialize(with_reasons(cur.current_wines(feeds.wines), feeds.wineries),
                           "checked_wines")
-    quarantine_of(checked).write.mode("overwrite").parquet(f"{target}/quarantine")
-    accepted_of(checked).write.mode("overwrite").parquet(f"{target}/accepted")
+    quarantine_of(checked).write.parquet(f"{target}/quarantine")
+    accepted_of(checked).write.parquet(f"{target}/accepted")
     return spark.read.parquet(f"{target}/quarantine")
 
 
@@ -88,19 +89,20 @@ def foods_without_picture(spark: SparkSession, folder: str) -> DataFrame:
 def write_star(spark: SparkSession, feeds: Feeds, target: str) -> dict[str, str]:
     """Validate, write accepted wines and quarantine, then the five star tables.
 
-    Every write replaces its folder, so a rerun, or a run restarted after a stop,
-    ends with the same files as one clean run. Returns table name -> path.
+    ``target`` must be a new folder. Nothing is ever deleted: a rerun, or a run
+    started again after a stop, writes a new folder with the same tables as one
+    clean run (food keys depend only on the data). Returns table name -> path.
     """
     checked = with_reasons(cur.current_wines(feeds.wines), feeds.wineries)
-    checked.write.mode("overwrite").parquet(f"{target}/_checked")
+    checked.write.parquet(f"{target}/_checked")
     stored = spark.read.parquet(f"{target}/_checked")
-    quarantine_of(stored).write.mode("overwrite").parquet(f"{target}/_quarantine")
-    accepted_of(stored).write.mode("overwrite").parquet(f"{target}/_accepted")
+    quarantine_of(stored).write.parquet(f"{target}/_quarantine")
+    accepted_of(stored).write.parquet(f"{target}/_accepted")
     star = build_star(feeds, checked=stored)
     paths = {}
     for name, df in star.tables().items():
         path = f"{target}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         paths[name] = path
     return paths
 

@@ -21,7 +21,7 @@ def wine_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
 def wine_attribute_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Versioned wine history with validity intervals, written as a table."""
     target = target or run_folder(spark, "wine_history")
-    changes.attribute_history(Feeds.load(spark, folder).wines).write.mode("overwrite").parquet(target)
+    changes.attribute_history(Feeds.load(spark, folder).wines).write.parquet(target)
     return spark.read.parquet(target)
 
 

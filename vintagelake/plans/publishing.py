@@ -20,7 +20,7 @@ def clustered_wines_table(spark: SparkSession, folder: str, target: str | None =
     """The published wines table, stored clustered by Type then Country."""
     target = target or run_folder(spark, "wines_table_clustered")
     warehouse.clustered_wines(build_star(Feeds.load(spark, folder)).wines_table) \
-        .write.mode("overwrite").parquet(target)
+        .write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -38,7 +38,12 @@ def publish_star_schema(spark: SparkSession, folder: str, namespace: str = DEFAU
 
 
 def write_csv_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the five star tables as headed CSV under ``target``; read wineries back."""
+    """Write the five star tables as headed CSV under ``target``; read wineries back.
+
+    ``target`` (by default a new folder under the shared work folder) must not
+    exist yet, so a refresh of the hand-off files goes to a new folder and earlier
+    files are left to whoever made them.
+    """
     target = target or run_folder(spark, "csv")
     star = build_star(Feeds.load(spark, folder))
     for name, df in star.tables().items():

@@ -105,7 +105,7 @@ def dedupe_ratings(spark: SparkSession, folder: str, target: str | None = None)
     from ..operators.current import rating_copies
     from ..session import run_folder
     target = target or run_folder(spark, "ratings_deduplicated")
-    rating_copies(Feeds.load(spark, folder).ratings).write.mode("overwrite").parquet(target)
+    rating_copies(Feeds.load(spark, folder).ratings).write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -20,7 +20,7 @@ READ_OPTIONS = {**WRITE_OPTIONS, "nullValue": "\u0000", "multiLine": True, "mode
 def write_csv(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Write ``df`` with its columns selected by name in the declared order."""
     df.select(*[F.col(f"`{f.name}`") for f in schema.fields]) \
-        .write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        .write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

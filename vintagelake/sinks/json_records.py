@@ -18,7 +18,7 @@ def sorted_lower(df: DataFrame) -> DataFrame:
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    sorted_lower(df).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    sorted_lower(df).write.option("ignoreNullFields", False).json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

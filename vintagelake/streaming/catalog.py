@@ -3,7 +3,7 @@
 Each micro-batch's rows are reduced to the newest row per wine and appended to
 an upsert log; the catalogue is the newest row per wine by fetched_at across
 the log, so a row older than one already applied never replaces it, replaying
-a batch changes nothing, and the result is the same however deliveries are cut
+a batch adds only identical copies, and the result is the same however deliveries are cut
 into batches.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.current import latest_rows
 from ..schemas import WINE_FEED
-from .upsert_log import read_latest
+from .upsert_log import attempt_path, read_latest
 
 
 def catalog_upsert_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
@@ -23,7 +23,7 @@ def catalog_upsert_stream(spark: SparkSession, source: str, checkpoint: str, sin
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest_rows(batch.where("wineid is not null"), "wineid") \
-            .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+            .write.parquet(attempt_path(sink, batch_id))
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
