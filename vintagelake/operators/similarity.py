@@ -1,12 +1,24 @@
-"""Wines with alike food sets: top-5 Jaccard neighbours per wine.
-
-Wines are first collapsed to their distinct food sets (signatures), keeping per
-signature its wine count and its six smallest wine ids: with ties broken by the
-smaller id, no other member of a signature can ever enter a top five. The row
-limit is planned as a partial group limit before the shuffle, so a signature
-shared by a third of all wines is cut to six rows per task. Candidate
-signatures are found through shared foods and scored by intersection over
-union; each pair of signatures is scored once, not once per wine.
+"""Wines with alike food sets: the top-5 Jaccard neighbours of every wine.
+
+Exact top-k set-similarity join without scoring every pair of sets that share a
+popular food:
+
+1. Wines collapse to their distinct food sets (signatures). Per signature only
+   its member count and its six smallest wine ids are kept: with ties broken by
+   the smaller id, no other member can enter anyone's top five. The row limit is
+   planned as a partial group limit, so a signature held by a third of all
+   wines is cut to six rows per task before the shuffle.
+2. A lower bound ``t`` on each signature's fifth-best similarity comes from
+   cheap candidates: its own other members (similarity 1) and, for each of its
+   foods, the six smallest signatures holding that food.
+3. A set B can reach similarity ``t`` with A only if t*|A| <= |B| <= |A|/t and
+   they share at least ceil(t*|A|) foods, so B shares a food with the first
+   |A| - ceil(t*|A|) + 1 foods of A in any fixed order. Foods are ordered rarest
+   first, so the probes mostly avoid the popular foods, and each probe is an
+   equi-join on (food, size of B) for the allowed sizes only.
+4. Surviving pairs are scored exactly, thresholds compared as integer ratios.
+   Each signature's six best candidates are ranked once and shared by its
+   members, each of which drops itself and keeps five.
 """
 
 from __future__ import annotations
@@ -17,29 +29,89 @@ from pyspark.sql import functions as F
 TOP = 5
 
 
+def _signatures(bridge: DataFrame, keep: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    pairs = bridge.select("WineID", "HarmonizeID").distinct()
+    sets = (pairs.groupBy("WineID").agg(F.array_sort(F.collect_list("HarmonizeID")).alias("sig"))
+            .withColumn("sid", F.concat_ws(",", F.col("sig").cast("array<string>"))))
+    first = Window.partitionBy("sid").orderBy("WineID")
+    smallest = (sets.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= keep)
+                .groupBy("sid").agg(F.first("sig").alias("sig"),
+                                    F.array_sort(F.collect_list("WineID")).alias("ids")))
+    counts = sets.groupBy("sid").agg(F.count(F.lit(1)).alias("n"))
+    sigs = smallest.join(counts, "sid").withColumn("a", F.size("sig"))
+    freq = pairs.groupBy(F.col("HarmonizeID").alias("food")).agg(F.count(F.lit(1)).alias("freq"))
+    return sets.select("WineID", "sid"), sigs, freq
+
+
+def _score(cands: DataFrame, sigs: DataFrame) -> DataFrame:
+    """(sa, sb) pairs with i = |A and B|, u = |A or B|, and B's kept ids."""
+    a = sigs.select(F.col("sid").alias("sa"), F.col("sig").alias("sig_a"))
+    b = sigs.select(F.col("sid").alias("sb"), F.col("sig").alias("sig_b"), F.col("ids").alias("ids_b"))
+    j = cands.join(a, "sa").join(b, "sb")
+    i = F.size(F.array_intersect("sig_a", "sig_b"))
+    return j.select("sa", "sb", "ids_b", i.alias("i"),
+                    (F.size("sig_a") + F.size("sig_b") - i).alias("u"))
+
+
 def similar_wines(bridge: DataFrame, top: int = TOP) -> DataFrame:
-    sets = (bridge.select("WineID", "HarmonizeID").distinct().groupBy("WineID")
-            .agg(F.array_sort(F.collect_list("HarmonizeID")).alias("sig")))
+    """wineid, similar_wineid, rank (1..top), similarity for every bridged wine."""
     keep = top + 1
-    w = Window.partitionBy("sig").orderBy("WineID")
-    members = (sets.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= keep)
-               .groupBy("sig").agg(F.array_sort(F.collect_list("WineID")).alias("ids")))
-    sig_id = members.select("sig", "ids", F.concat_ws(",", F.col("sig").cast("array<string>")).alias("sid"), F.size("sig").alias("sz"))
-    postings = sig_id.select("sid", F.explode("sig").alias("food"))
-    pairs = (postings.alias("a").join(postings.alias("b"), "food")
-             .select(F.col("a.sid").alias("sa"), F.col("b.sid").alias("sb")).distinct())
-    info_a = sig_id.select(F.col("sid").alias("sa"), F.col("sig").alias("sig_a"))
-    info_b = sig_id.select(F.col("sid").alias("sb"), F.col("sig").alias("sig_b"),
-                           F.col("ids").alias("ids_b"))
-    scored = (pairs.join(info_a, "sa").join(info_b, "sb")
-              .withColumn("inter", F.size(F.array_intersect("sig_a", "sig_b")))
-              .withColumn("similarity", F.col("inter") /
-                          (F.size("sig_a") + F.size("sig_b") - F.col("inter")))
-              .select("sa", "similarity", F.explode("ids_b").alias("similar_wineid")))
-    wines = sets.select("WineID", F.concat_ws(",", F.col("sig").cast("array<string>")).alias("sa"))
-    cand = wines.join(scored, "sa").where(F.col("WineID") != F.col("similar_wineid"))
-    rank = Window.partitionBy("WineID").orderBy(F.col("similarity").desc(),
-                                                F.col("similar_wineid").asc())
-    return (cand.withColumn("rank", F.row_number().over(rank).cast("int"))
+    wines, sigs, freq = _signatures(bridge, keep)
+    postings = sigs.select("sid", "a", F.explode("sig").alias("food"))
+
+    # Step 2: a lower bound from own members and the smallest sets per food.
+    small = Window.partitionBy("food").orderBy("a", "sid")
+    smallest = (postings.withColumn("_rn", F.row_number().over(small)).where(F.col("_rn") <= keep)
+                .select("food", F.col("sid").alias("sb")))
+    cheap = (postings.select(F.col("sid").alias("sa"), "food").join(smallest, "food")
+             .where(F.col("sa") != F.col("sb")).select("sa", "sb").distinct())
+    scored = _score(cheap, sigs).select("sa", "i", "u", F.size("ids_b").alias("mult"))
+    own = sigs.where(F.col("n") > 1).select(
+        F.col("sid").alias("sa"), F.col("a").alias("i"), F.col("a").alias("u"),
+        F.least(F.col("n") - 1, F.lit(top)).alias("mult"))
+    bound_rows = scored.unionByName(own).withColumn("j", F.col("i") / F.col("u"))
+    order = Window.partitionBy("sa").orderBy(F.col("j").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    bounds = (bound_rows.withColumn("_cum", F.sum("mult").over(order))
+              .where(F.col("_cum") >= top)
+              .groupBy("sa").agg(F.max_by(F.struct("i", "u"), "j").alias("_t"))
+              .select("sa", F.col("_t.i").alias("i0"), F.col("_t.u").alias("u0")))
+    sig_t = (sigs.select(F.col("sid").alias("sa"), "a", "sig")
+             .join(bounds, "sa", "left").fillna(0, ["i0"]).fillna(1, ["u0"]))
+
+    # Step 3: probe the rarest foods of A for sets of allowed sizes.
+    need = F.ceil(F.col("i0") * F.col("a") / F.col("u0")).cast("int")
+    max_size = sigs.agg(F.max("a")).first()[0] or 0
+    probes = (sig_t.select("sa", "a", "i0", "u0", F.explode("sig").alias("food"))
+              .join(freq, "food"))
+    rarest = Window.partitionBy("sa").orderBy("freq", "food")
+    probes = (probes.withColumn("_pos", F.row_number().over(rarest))
+              .where(F.col("_pos") <= F.col("a") - need + 1))
+    bounded = probes.where(F.col("i0") > 0).select(
+        "sa", "food", F.explode(F.sequence(
+            need, F.least(F.floor(F.col("a") * F.col("u0") / F.col("i0")).cast("int"),
+                          F.lit(max_size)))).alias("b"))
+    by_size = postings.select("food", F.col("a").alias("b"), F.col("sid").alias("sb"))
+    found = bounded.join(by_size, ["food", "b"]).select("sa", "sb")
+    open_ended = (probes.where(F.col("i0") == 0).select("sa", "food")
+                  .join(postings.select("food", F.col("sid").alias("sb")), "food")
+                  .select("sa", "sb"))
+    cands = found.unionByName(open_ended).where(F.col("sa") != F.col("sb")).distinct()
+
+    # Step 4: exact scores at or above the bound; own members count as similarity 1.
+    passed = (_score(cands, sigs).join(bounds, "sa", "left").fillna(0, ["i0"]).fillna(1, ["u0"])
+              .where(F.col("i") * F.col("u0") >= F.col("i0") * F.col("u")))
+    others = passed.select("sa", F.explode("ids_b").alias("similar_wineid"),
+                           (F.col("i") / F.col("u")).alias("similarity"))
+    mates = sigs.select(F.col("sid").alias("sa"), F.explode("ids").alias("similar_wineid"),
+                        F.lit(1.0).alias("similarity"))
+    best = Window.partitionBy("sa").orderBy(F.col("similarity").desc(), F.col("similar_wineid"))
+    per_sig = (others.unionByName(mates).withColumn("_r", F.row_number().over(best))
+               .where(F.col("_r") <= keep).drop("_r"))
+    ranked = Window.partitionBy("WineID").orderBy(F.col("similarity").desc(),
+                                                  F.col("similar_wineid"))
+    return (wines.withColumnRenamed("sid", "sa").join(per_sig, "sa")
+            .where(F.col("WineID") != F.col("similar_wineid"))
+            .withColumn("rank", F.row_number().over(ranked).cast("int"))
             .where(F.col("rank") <= top)
             .select(F.col("WineID").alias("wineid"), "similar_wineid", "rank", "similarity"))
