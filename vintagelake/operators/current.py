@@ -41,8 +41,10 @@ def unique_ratings(rating_feed: DataFrame) -> DataFrame:
 
 
 def rating_copies(rating_feed: DataFrame) -> DataFrame:
-    """One row per ratingid with its values and ``copies``, its number of feed rows."""
-    others = [c for c in rating_feed.columns if c != "ratingid"]
-    return rating_feed.groupBy("ratingid").agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    )
+    """One row per ratingid with its values and ``copies``, its number of feed rows.
+
+    Rows sharing a ratingid are identical, so grouping on every column is grouping
+    on the rating id; it keeps the aggregate a hash aggregate with a fixed-width
+    buffer (a count) and nulls in other columns form no extra groups.
+    """
+    return rating_feed.groupBy(*rating_feed.columns).agg(F.count(F.lit(1)).alias("copies"))
