@@ -6,7 +6,8 @@ size of a popular name, so the graph is bipartite instead: each winery links to
 one node per name key and one per host. Connected components are found by
 min-label propagation over that graph, alternating winery -> node and node ->
 winery minimum aggregates until no label changes. Each round is two partial
-aggregates, and the lineage is cut with a reliable checkpoint every few rounds.
+aggregates, and the lineage is cut every few rounds by writing the labels to the
+shared work folder.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import name_key, website_host
+from ..session import materialize
 
 
 def duplicate_names(current_wineries: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def connected_groups(ids: DataFrame, edges: DataFrame, checkpoint_every: int = 3
                      max_rounds: int = 100) -> DataFrame:
     """wineryid, group_id (smallest wineryid of its component), group_size."""
     labels = ids.select("wineryid", F.col("wineryid").alias("label"))
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges, "winery_edges")
     for i in range(max_rounds):
         node_labels = edges.join(labels, "wineryid").groupBy("node").agg(
             F.min("label").alias("nlabel"))
@@ -51,7 +53,7 @@ def connected_groups(ids: DataFrame, edges: DataFrame, checkpoint_every: int = 3
                .select("wineryid", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
                        (F.coalesce("nlabel", "label") < F.col("label")).alias("_changed")))
         if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
+            new = materialize(new, "winery_labels")
         else:
             new = new.persist()
         changed = new.where("_changed").limit(1).count()
