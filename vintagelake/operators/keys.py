@@ -64,6 +64,34 @@ def running_total_before(df: DataFrame, order_cols: list[str], weight: Column, o
     )
 
 
+def running_max_before(df: DataFrame, order_cols: list[str], value: str, out_col: str,
+                       ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the greatest ``value`` over all rows strictly before each row.
+
+    Same cutting as :func:`running_total_before`, with maxima instead of sums; the
+    first row gets null.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = materialize(df, "ordered")
+    lead = order_cols[0]
+    if base.count() <= SINGLE_TASK_ROWS:
+        whole = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return base.withColumn(out_col, F.max(value).over(whole))
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(q for q in base.approxQuantile(lead, probs, 0.01) if q is not None))
+    ranged = base.withColumn("_range", _range_of(F.col(lead), cuts))
+    tops = ranged.groupBy("_range").agg(F.max(value).alias("_top"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select("_range", F.max("_top").over(before).alias("_prior"))
+    within = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn(out_col, F.greatest(F.col("_prior"), F.max(value).over(within)))
+            .drop("_range", "_prior"))
+
+
 def consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str, start: int,
                     ranges: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows start, start+1, ... in ``order_cols`` order."""

@@ -234,3 +234,22 @@ def food_co_pairing(bridge: DataFrame) -> DataFrame:
         lambda p: p["food_a"] < p["food_b"])).alias("_p"))
     return pairs.groupBy(F.col("_p.food_a").alias("food_a"), F.col("_p.food_b").alias("food_b")) \
         .agg(F.count(F.lit(1)).alias("wines"))
+
+
+def late_rating_share(ratings: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Per calendar month of rating date: ratings, late ratings and their share.
+
+    Ratings arrive in ratingid order. A rating is late when its date is more than
+    ``lateness_days`` before the latest date of any rating that arrived before it.
+    The running latest date is a parallel prefix maximum over ratingid ranges, so
+    no task sees more than one range.
+    """
+    from .keys import running_max_before
+    dated = ratings.where(F.col("date").isNotNull()).select("ratingid", "date")
+    seen = running_max_before(dated, ["ratingid"], "date", "_latest")
+    late = F.col("_latest").isNotNull() & (
+        F.col("date") < F.col("_latest") - F.expr(f"INTERVAL {int(lateness_days)} DAYS"))
+    return (seen.groupBy(F.trunc(F.to_date("date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("ratings"),
+                 F.sum(F.when(late, 1).otherwise(0)).alias("late"))
+            .select("month", "ratings", "late", (F.col("late") / F.col("ratings")).alias("share")))

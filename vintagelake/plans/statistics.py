@@ -113,3 +113,9 @@ def similar_wines_by_foods(spark: SparkSession, folder: str) -> DataFrame:
     """For each bridged wine, the five wines whose pictured food sets are most alike."""
     from ..operators.similarity import similar_wines
     return similar_wines(_star(spark, folder).joined_table)
+
+
+def late_rating_share(spark: SparkSession, folder: str, lateness_days: int = 7) -> DataFrame:
+    """Per month: ratings and the share that arrived more than a week behind the
+    latest date already seen in arrival order; sizes stream state and watermarks."""
+    return stats.late_rating_share(_ratings(spark, folder), lateness_days)
