@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vintagelake.operators.star import build_star
-from vintagelake.schemas import RATING_FEED, STAR_SCHEMAS, WINES_TABLE, WINERIES_TABLE
+from vintagelake.schemas import RATING_FEED, WINES_TABLE, WINERIES_TABLE
 from vintagelake.sinks import csv_tables, json_records, warehouse
 from vintagelake.sources import loads
 
