@@ -44,7 +44,8 @@ def attribute_history(wine_feed: DataFrame) -> DataFrame:
     """Versioned history: one row per version with validity interval and values.
 
     A version starts at a 'new' or 'changed' delivery and lasts through the
-    following 'same' deliveries; valid_to is the next version's start.
+    following 'same' deliveries; valid_to is the next version's start. All 15
+    attributes are kept, so later deliveries can be folded in incrementally.
     """
     starts = delivery_changes(wine_feed).where(F.col("change") != "same")
     w = Window.partitionBy("wineid").orderBy("fetched_at")
@@ -53,35 +54,35 @@ def attribute_history(wine_feed: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(w).alias("valid_to"),
         F.lead("fetched_at").over(w).isNull().alias("is_current"),
-        *HISTORY_COLUMNS)
+        *WINE_ATTRIBUTES)
 
 
 def apply_delivery_to_history(history: DataFrame, delivery: DataFrame) -> DataFrame:
     """Fold one newer delivery into a history table (slowly changing dimension).
 
-    Wines of the delivery whose values differ from their current version close
-    that version at the delivery time and open a new one; new wines get version
-    1; unchanged wines and wines not delivered keep their rows. Only the history
-    columns are compared, which is what the table keeps.
+    Delivered wines whose attributes differ from their current version close
+    that version at the delivery time and open the next one; new wines get
+    version 1; unchanged wines and wines not delivered keep their rows. Only
+    current versions of delivered wines are touched.
     """
-    incoming = deliveries(delivery).select("wineid", "fetched_at", *HISTORY_COLUMNS)
-    current = history.where("is_current")
-    cur = current.select("wineid", "version", *[F.col(c).alias(f"_c_{c}") for c in HISTORY_COLUMNS])
+    incoming = deliveries(delivery).select("wineid", "fetched_at", *WINE_ATTRIBUTES)
+    cur = history.where("is_current").select(
+        "wineid", "version", *[F.col(c).alias(f"_c_{c}") for c in WINE_ATTRIBUTES])
     joined = incoming.join(cur, "wineid", "left")
     same = F.lit(True)
-    for c in HISTORY_COLUMNS:
+    for c in WINE_ATTRIBUTES:
         same = same & F.col(c).eqNullSafe(F.col(f"_c_{c}"))
     opened = joined.where(F.col("version").isNull() | ~same).select(
         "wineid", (F.coalesce("version", F.lit(0)) + 1).cast("int").alias("version"),
         F.col("fetched_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
-        F.lit(True).alias("is_current"), *HISTORY_COLUMNS)
+        F.lit(True).alias("is_current"), *WINE_ATTRIBUTES)
     closing = opened.select("wineid", F.col("valid_from").alias("_close_at"))
     kept = (history.join(closing, "wineid", "left")
             .select("wineid", "version", "valid_from",
                     F.when(F.col("is_current") & F.col("_close_at").isNotNull(), F.col("_close_at"))
                     .otherwise(F.col("valid_to")).alias("valid_to"),
                     (F.col("is_current") & F.col("_close_at").isNull()).alias("is_current"),
-                    *HISTORY_COLUMNS))
+                    *WINE_ATTRIBUTES))
     return kept.unionByName(opened)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import changes
 from ..operators.pairings import refresh_food_keys
@@ -19,10 +20,22 @@ def wine_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wine_attribute_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Versioned wine history with validity intervals, written as a table."""
+    """Versioned wine history with validity intervals, kept as a table.
+
+    The history of every delivery but the newest is built in one pass and
+    stored; the newest delivery is then folded in the way each new delivery is
+    applied as it arrives, and the updated table is stored as the next version.
+    """
     target = target or run_folder(spark, "wine_history")
-    changes.attribute_history(Feeds.load(spark, folder).wines).write.parquet(target)
-    return spark.read.parquet(target)
+    wines = Feeds.load(spark, folder).wines
+    last = wines.agg(F.max("fetched_at")).first()[0]
+    earlier = wines.where(F.col("fetched_at") < F.lit(last))
+    changes.attribute_history(earlier).write.parquet(f"{target}/v1")
+    stored = spark.read.parquet(f"{target}/v1")
+    newest = wines.where(F.col("fetched_at") == F.lit(last))
+    changes.apply_delivery_to_history(stored, newest).write.parquet(f"{target}/v2")
+    return spark.read.parquet(f"{target}/v2").select(
+        "wineid", "version", "valid_from", "valid_to", "is_current", *changes.HISTORY_COLUMNS)
 
 
 def merge_delivery(spark: SparkSession, stored: DataFrame, delivery: DataFrame,
