@@ -22,6 +22,11 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "star_tables.sql")
 
 
+def shared_ctes() -> str:
+    """The common table expressions every query body may use."""
+    return _text("star_tables")
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB query for ``name``: the shared CTEs followed by its body."""
-    return _text("star_tables") + "\n" + _text(name)
+    return shared_ctes() + "\n" + _text(name)
