@@ -9,8 +9,9 @@ popular food:
    planned as a partial group limit, so a signature held by a third of all
    wines is cut to six rows per task before the shuffle.
 2. A lower bound ``t`` on each signature's fifth-best similarity comes from
-   cheap candidates: its own other members (similarity 1) and, for each of its
-   foods, the six smallest signatures holding that food.
+   cheap candidates: its own other members (similarity 1), for each of its
+   foods the six smallest signatures holding that food, and for each pair of
+   its four rarest foods the six smallest signatures holding both.
 3. A set B can reach similarity ``t`` with A only if t*|A| <= |B| <= |A|/t and
    they share at least ceil(t*|A|) foods, so B shares a food with the first
    |A| - ceil(t*|A|) + 1 foods of A in any fixed order. Foods are ordered rarest
@@ -63,8 +64,24 @@ def similar_wines(bridge: DataFrame, top: int = TOP) -> DataFrame:
     small = Window.partitionBy("food").orderBy("a", "sid")
     smallest = (postings.withColumn("_rn", F.row_number().over(small)).where(F.col("_rn") <= keep)
                 .select("food", F.col("sid").alias("sb")))
-    cheap = (postings.select(F.col("sid").alias("sa"), "food").join(smallest, "food")
-             .where(F.col("sa") != F.col("sb")).select("sa", "sb").distinct())
+    single = (postings.select(F.col("sid").alias("sa"), "food").join(smallest, "food")
+              .select("sa", "sb"))
+    # Sets sharing two of A's rarest foods are closer candidates; each set lists
+    # the pairs among its four rarest foods, so this adds at most six rows per set.
+    rare = Window.partitionBy("sid").orderBy("freq", "food")
+    rarest4 = (postings.join(freq, "food").withColumn("_p", F.row_number().over(rare))
+               .where(F.col("_p") <= 4).groupBy("sid", "a")
+               .agg(F.array_sort(F.collect_list("food")).alias("_r")))
+    pair_rows = rarest4.select("sid", "a", F.explode(F.filter(
+        F.flatten(F.transform("_r", lambda x: F.transform("_r", lambda y: F.struct(
+            x.alias("f"), y.alias("g"))))), lambda p: p["f"] < p["g"])).alias("_pg"))
+    pair_post = pair_rows.select("sid", "a", F.col("_pg.f").alias("f"), F.col("_pg.g").alias("g"))
+    by_pair = Window.partitionBy("f", "g").orderBy("a", "sid")
+    pair_small = (pair_post.withColumn("_rn", F.row_number().over(by_pair))
+                  .where(F.col("_rn") <= keep).select("f", "g", F.col("sid").alias("sb")))
+    double = (pair_post.select(F.col("sid").alias("sa"), "f", "g").join(pair_small, ["f", "g"])
+              .select("sa", "sb"))
+    cheap = (single.unionByName(double).where(F.col("sa") != F.col("sb")).distinct())
     scored = _score(cheap, sigs).select("sa", "i", "u", F.size("ids_b").alias("mult"))
     own = sigs.where(F.col("n") > 1).select(
         F.col("sid").alias("sa"), F.col("a").alias("i"), F.col("a").alias("u"),
