@@ -139,3 +139,28 @@ def test_exact_quantile_definition(spark):
     df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 3, 4]], "country string, rating double")
     q = summaries.exact_quantiles(df, "country", "rating", {"median": "0.5", "p90": "0.9"}).collect()[0]
     assert (q.ratings, q.median, q.p90) == (4, 2.0, 4.0)
+
+
+def test_similar_wines_on_skewed_sets_match_brute_force(spark):
+    from vintagelake.operators.similarity import similar_wines
+    # Made-up bridge: one food set held by many wines, a hot food, ties everywhere.
+    sets = {}
+    for w in range(1, 21):
+        sets[w] = {1}
+    for w in range(21, 26):
+        sets[w] = {1, 2}
+    for w in range(26, 29):
+        sets[w] = {2}
+    for w in range(29, 35):
+        sets[w] = {1, 2, 3, 4} if w % 2 else {3, 5}
+    sets[35] = {6}
+    rows = [(w, 1, 1, f) for w, fs in sets.items() for f in fs] + [(21, 1, 1, 1)]
+    bridge = spark.createDataFrame(rows, "WineID long, RegionID long, WineryID long, HarmonizeID long")
+    got = sorted((r.wineid, r.rank, r.similar_wineid, round(r.similarity, 9))
+                 for r in similar_wines(bridge).collect())
+    expected = []
+    for w, a in sets.items():
+        cands = [(-len(a & b) / len(a | b), v) for v, b in sets.items() if v != w and a & b]
+        for rank, (neg, v) in enumerate(sorted(cands)[:5], start=1):
+            expected.append((w, rank, v, round(-neg, 9)))
+    assert got == sorted(expected)
