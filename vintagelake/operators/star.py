@@ -12,6 +12,7 @@ of all ratings) is reduced map-side and the join sees one row per wine.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -64,18 +65,22 @@ class Star:
     """The five star tables of a set of feeds and the intermediates they come from.
 
     Pass ``checked`` (current wines with their ``reasons`` column) to build from an
-    already written copy of the validated wines.
+    already written copy of the validated wines, and ``store`` (a function of a
+    DataFrame and a table name returning the stored copy) to keep the stored
+    intermediates somewhere other than the shared work folder.
     """
 
-    def __init__(self, feeds: Feeds, checked: DataFrame | None = None):
+    def __init__(self, feeds: Feeds, checked: DataFrame | None = None,
+                 store: Callable[[DataFrame, str], DataFrame] | None = None):
         self.feeds = feeds
         self._checked = checked
+        self._store = store or materialize
 
     @cached_property
     def checked(self) -> DataFrame:
         if self._checked is not None:
             return self._checked
-        return materialize(with_reasons(current_wines(self.feeds.wines), self.feeds.wineries),
+        return self._store(with_reasons(current_wines(self.feeds.wines), self.feeds.wineries),
                            "checked_wines")
 
     @cached_property
@@ -119,7 +124,7 @@ class Star:
 
     @cached_property
     def wines_table(self) -> DataFrame:
-        return materialize(rated_wine_dimension(self.accepted, self.averages), "wines_table")
+        return self._store(rated_wine_dimension(self.accepted, self.averages), "wines_table")
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -131,6 +136,7 @@ class Star:
         }
 
 
-def build_star(feeds: Feeds, checked: DataFrame | None = None) -> Star:
+def build_star(feeds: Feeds, checked: DataFrame | None = None,
+               store: Callable[[DataFrame, str], DataFrame] | None = None) -> Star:
     """The star schema of ``feeds``; each table is built when first used."""
-    return Star(feeds, checked)
+    return Star(feeds, checked, store)

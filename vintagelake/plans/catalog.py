@@ -93,16 +93,18 @@ def write_star(spark: SparkSession, feeds: Feeds, target: str) -> dict[str, str]
     started again after a stop, writes a new folder with the same tables as one
     clean run (food keys depend only on the data). Returns table name -> path.
     """
-    checked = with_reasons(cur.current_wines(feeds.wines), feeds.wineries)
-    checked.write.parquet(f"{target}/_checked")
-    stored = spark.read.parquet(f"{target}/_checked")
-    quarantine_of(stored).write.parquet(f"{target}/_quarantine")
-    accepted_of(stored).write.parquet(f"{target}/_accepted")
-    star = build_star(feeds, checked=stored)
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{target}/{name}")
+        return spark.read.parquet(f"{target}/{name}")
+
+    star = build_star(feeds, store=store)
+    quarantine_of(star.checked).write.parquet(f"{target}/_quarantine")
+    accepted_of(star.checked).write.parquet(f"{target}/_accepted")
     paths = {}
     for name, df in star.tables().items():
         path = f"{target}/{name}"
-        df.write.parquet(path)
+        if name != "wines_table":
+            df.write.parquet(path)
         paths[name] = path
     return paths
 
