@@ -135,3 +135,26 @@ def test_clustered_files_are_sorted_by_type_then_country(spark):
         seen.extend(keys)
     assert seen == sorted(seen)
     assert os.path.isdir(path)
+
+
+def test_fetch_endpoints_counts_each_payload_and_fails_on_missing(spark):
+    from vintagelake.sources import endpoints
+    root = fresh()
+    # Made-up picture payloads: a single file, and a folder holding two part files.
+    os.makedirs(f"{root}/a")
+    os.makedirs(f"{root}/b/pictures.json")
+    with open(f"{root}/a/pictures.json", "w") as fh:
+        fh.write('[{"snacks": "Beef", "url": "p1"}, {"snacks": "Lamb", "url": null}]')
+    with open(f"{root}/b/pictures.json/part-0.json", "w") as fh:
+        fh.write('[{"snacks": "Beef", "url": "p1"}]')
+    with open(f"{root}/b/pictures.json/part-1.json", "w") as fh:
+        fh.write('[{"snacks": "Fondue", "url": "p3"}, {"snacks": "Fondue", "url": "p3"}]')
+    uris = [f"file://{root}/a/pictures.json", f"{root}/b/pictures.json",
+            f"file://{root}/a/pictures.json"]
+    got = endpoints.fetch_endpoints(spark, uris, root + "/landing").collect()
+    assert sorted((r.uri, r.records) for r in got) == sorted(
+        [(f"file://{root}/a/pictures.json", 2), (f"{root}/b/pictures.json", 3)])
+    landed = endpoints.landed_table(spark, root + "/landing", "pictures")
+    assert landed.columns == ["snacks", "url"] and landed.count() == 5
+    with pytest.raises(Exception):
+        endpoints.fetch_endpoints(spark, [f"{root}/missing/pictures.json"], root + "/landing2")
