@@ -27,6 +27,7 @@ def duplicate_keys(df: DataFrame, table: str, key: str, per_delivery: bool) -> D
 
 
 def primary_key_violations(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Key violations of every given feed, by its key and delivery rule."""
     out = None
     for table, df in feeds.items():
         key, per_delivery = FEED_KEYS[table]

@@ -68,5 +68,6 @@ def connected_groups(ids: DataFrame, edges: DataFrame, checkpoint_every: int = 3
 
 
 def entity_groups(current_wineries: DataFrame) -> DataFrame:
+    """Producer groups of the current wineries: wineryid, group_id, group_size."""
     ids = current_wineries.select("wineryid").distinct()
     return connected_groups(ids, winery_links(current_wineries))

@@ -24,11 +24,13 @@ def best_by(score: str, key: str):
 
 
 def max_rating_by_name(wines: DataFrame) -> DataFrame:
+    """wine_name, max_rating: the best average rating per exact wine name."""
     return wines.groupBy(F.col("WineName").alias("wine_name")).agg(
         F.max("Avg_Rating").alias("max_rating"))
 
 
 def wine_name_collisions(wines: DataFrame) -> DataFrame:
+    """Names held by two or more rated wines, with their countries and best rating."""
     return (wines.groupBy(F.col("WineName").alias("wine_name"))
             .agg(F.count(F.lit(1)).alias("wines"), F.countDistinct("Country").alias("countries"),
                  F.max("Avg_Rating").alias("max_rating"))
@@ -36,12 +38,14 @@ def wine_name_collisions(wines: DataFrame) -> DataFrame:
 
 
 def country_type_summary(wines: DataFrame) -> DataFrame:
+    """Per (country, type): rated wines, mean ABV, mean rating, best wine id."""
     return wines.groupBy(F.col("Country").alias("country"), F.col("Type").alias("type")).agg(
         F.count(F.lit(1)).alias("wines"), F.avg("ABV").alias("avg_abv"),
         F.avg("Avg_Rating").alias("avg_rating"), best_by("Avg_Rating", "WineID").alias("best_wineid"))
 
 
 def food_pairing_stats(foods: DataFrame, bridge: DataFrame, wines: DataFrame) -> DataFrame:
+    """Per food of the food dimension: bridge rows, wines, rated wines, mean rating."""
     per_food = bridge.groupBy("HarmonizeID").agg(F.count(F.lit(1)).alias("pairings"),
                                                   F.countDistinct("WineID").alias("wines"))
     rated = (bridge.select("HarmonizeID", "WineID").distinct()
@@ -57,6 +61,7 @@ def food_pairing_stats(foods: DataFrame, bridge: DataFrame, wines: DataFrame) ->
 
 
 def winery_scorecard(wineries: DataFrame, accepted: DataFrame, wines: DataFrame) -> DataFrame:
+    """Per winery of the dimension: accepted and rated wines, mean rating, best wine."""
     per = (accepted.select("wineid", "wineryid")
            .join(wines.select(F.col("WineID").alias("wineid"), "Avg_Rating"), "wineid", "left")
            .groupBy(F.col("wineryid").alias("WineryID"))
@@ -72,6 +77,7 @@ def winery_scorecard(wineries: DataFrame, accepted: DataFrame, wines: DataFrame)
 
 
 def region_scorecard(accepted: DataFrame, wines: DataFrame) -> DataFrame:
+    """Per region id of accepted wines: spellings, wines, rated wines, countries, mean rating."""
     return (accepted.select("wineid", "regionid", "regionname", "country")
             .join(wines.select(F.col("WineID").alias("wineid"), "Avg_Rating"), "wineid", "left")
             .where(F.col("regionid").isNotNull())
@@ -83,6 +89,7 @@ def region_scorecard(accepted: DataFrame, wines: DataFrame) -> DataFrame:
 
 
 def wine_rating_summary(ratings: DataFrame) -> DataFrame:
+    """Per non-null wineid of unique ratings: counts, raters, extremes, mean, dates."""
     return (ratings.where(F.col("wineid").isNotNull()).groupBy("wineid")
             .agg(F.count(F.lit(1)).alias("ratings"), F.count("rating").alias("scored"),
                  F.countDistinct("userid").alias("raters"), F.min("rating").alias("min_rating"),
@@ -91,6 +98,7 @@ def wine_rating_summary(ratings: DataFrame) -> DataFrame:
 
 
 def vintage_rating_summary(ratings: DataFrame) -> DataFrame:
+    """Per (wineid, vintage) with a score: count and exactly rounded mean."""
     return (ratings.where(F.col("wineid").isNotNull() & F.col("rating").isNotNull())
             .groupBy("wineid", "vintage")
             .agg(F.count("rating").alias("ratings"), F.sum(tenths(F.col("rating"))).alias("_t"))
@@ -99,6 +107,7 @@ def vintage_rating_summary(ratings: DataFrame) -> DataFrame:
 
 
 def user_activity_summary(ratings: DataFrame) -> DataFrame:
+    """Per non-null userid: ratings, distinct wines, mean score, first and last dates."""
     return (ratings.where(F.col("userid").isNotNull()).groupBy("userid")
             .agg(F.count(F.lit(1)).alias("ratings"), F.countDistinct("wineid").alias("wines"),
                  F.avg("rating").alias("mean_rating"), F.min("date").alias("first_date"),
@@ -136,6 +145,7 @@ def ratings_with(ratings: DataFrame, wines: DataFrame, *cols: str) -> DataFrame:
 
 
 def monthly_rating_trend(ratings: DataFrame, wines: DataFrame) -> DataFrame:
+    """Per (month, type) of rated wines' dated ratings: count and mean score."""
     r = ratings_with(ratings.where(F.col("date").isNotNull()), wines, "Type")
     return (r.groupBy(F.trunc(F.to_date("date"), "month").alias("month"),
                       F.col("Type").alias("type"))
@@ -164,12 +174,14 @@ def exact_quantiles(values: DataFrame, group: str, value: str,
 
 
 def rating_quantiles_by_country(ratings: DataFrame, wines: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of scores per country of rated wines."""
     r = ratings_with(ratings.where(F.col("rating").isNotNull()), wines,
                      F.col("Country").alias("country"))
     return exact_quantiles(r, "country", "rating", {"median": "0.5", "p90": "0.9"})
 
 
 def rating_histogram_by_country(ratings: DataFrame, wines: DataFrame) -> DataFrame:
+    """Per (country, whole-star bucket): ratings and their share of the country."""
     r = ratings_with(ratings.where(F.col("rating").isNotNull()), wines,
                      F.col("Country").alias("country"))
     bucket = F.least(F.floor("rating"), F.lit(4)).cast("int")
@@ -196,6 +208,7 @@ def approx_rating_quantiles_by_country(ratings: DataFrame, wines: DataFrame,
 
 
 def approx_monthly_active_users(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per calendar month."""
     return (ratings.where(F.col("userid").isNotNull() & F.col("date").isNotNull())
             .groupBy(F.trunc(F.to_date("date"), "month").alias("month"))
             .agg(F.approx_count_distinct("userid", rsd).cast("double").alias("users")))
@@ -214,6 +227,7 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
 
 def sample_ratings_by_country(ratings: DataFrame, wines: DataFrame, fraction: float = 0.01,
                               seed: int = 7) -> DataFrame:
+    """A seeded Bernoulli sample of rated wines' ratings with their country."""
     r = ratings_with(ratings, wines, F.col("Country").alias("country"))
     return bernoulli_sample(r, "ratingid", fraction, seed).select(
         "ratingid", "wineid", "rating", "country")

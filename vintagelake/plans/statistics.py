@@ -23,55 +23,67 @@ def _star(spark, folder):
 
 
 def country_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (country, type) of rated wines: count, mean ABV, mean rating, best wine."""
     return stats.country_type_summary(_star(spark, folder).wines_table)
 
 
 def food_pairing_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pictured food: bridge rows, distinct wines, rated wines and their mean rating."""
     s = _star(spark, folder)
     return stats.food_pairing_stats(s.harmonize_table, s.joined_table, s.wines_table)
 
 
 def winery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per winery: accepted and rated wines, their mean rating and the best wine (zeros when none)."""
     s = _star(spark, folder)
     return stats.winery_scorecard(s.wineries_table, s.accepted, s.wines_table)
 
 
 def region_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region id: its spellings, accepted and rated wines, countries and mean rating."""
     s = _star(spark, folder)
     return stats.region_scorecard(s.accepted, s.wines_table)
 
 
 def wine_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rated wine id: rating counts, distinct raters, extremes, mean, first and last dates."""
     return stats.wine_rating_summary(_ratings(spark, folder))
 
 
 def vintage_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly rounded average rating per (wine, vintage), as the ratings endpoint documents it."""
     return stats.vintage_rating_summary(_ratings(spark, folder))
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: ratings, distinct wines, mean score, first and last activity."""
     return stats.user_activity_summary(_ratings(spark, folder))
 
 
 def rank_by_rating_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Competition rank of wines by their exact rating totals (1, 2, 2, 4)."""
     return stats.rank_by_rating_sum(_ratings(spark, folder))
 
 
 def limit_ratings(spark: SparkSession, folder: str, n: int = 2000) -> DataFrame:
+    """A repeatable first page: the ``n`` ratings with the smallest ratingid."""
     return stats.limit_ratings(_ratings(spark, folder), n)
 
 
 def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and mean score per calendar month of rating date and wine type."""
     s = _star(spark, folder)
     return stats.monthly_rating_trend(_ratings(spark, folder), s.wines_table)
 
 
 def rating_quantiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile of individual ratings per wine country."""
     s = _star(spark, folder)
     return stats.rating_quantiles_by_country(_ratings(spark, folder), s.wines_table)
 
 
 def rating_histogram_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per whole-star bucket (5.0 in bucket 4) and country, with shares."""
     s = _star(spark, folder)
     return stats.rating_histogram_by_country(_ratings(spark, folder), s.wines_table)
 
@@ -82,21 +94,25 @@ def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rating_quantiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based median and 90th percentile per country (rank error 1e-4)."""
     s = _star(spark, folder)
     return stats.approx_rating_quantiles_by_country(_ratings(spark, folder), s.wines_table)
 
 
 def approx_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct rating users per calendar month."""
     return stats.approx_monthly_active_users(Feeds.load(spark, folder).ratings)
 
 
 def sample_ratings_by_country(spark: SparkSession, folder: str, fraction: float = 0.01,
                               seed: int = 7) -> DataFrame:
+    """A seeded 1% Bernoulli sample of rated wines' ratings, with each wine's country."""
     s = _star(spark, folder)
     return stats.sample_ratings_by_country(_ratings(spark, folder), s.wines_table, fraction, seed)
 
 
 def food_co_pairing(spark: SparkSession, folder: str) -> DataFrame:
+    """Wines pairing with both foods, for every pair of pictured foods that co-occur."""
     return stats.food_co_pairing(_star(spark, folder).joined_table)
 
 

@@ -18,6 +18,7 @@ def sorted_lower(df: DataFrame) -> DataFrame:
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
+    """Write ``df`` as JSON records with sorted lower-case keys and explicit nulls."""
     sorted_lower(df).write.option("ignoreNullFields", False).json(path)
 
 

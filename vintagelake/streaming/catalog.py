@@ -18,6 +18,7 @@ from .upsert_log import attempt_path, read_latest
 
 def catalog_upsert_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                           files_per_batch: int = 1) -> DataFrame:
+    """Apply wine delivery files as they arrive; return the current catalogue."""
     stream = (spark.readStream.schema(WINE_FEED).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
 

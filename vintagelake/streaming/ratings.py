@@ -21,6 +21,7 @@ from .upsert_log import batch_writer, read_latest
 
 
 def rating_stream(spark: SparkSession, source: str, files_per_batch: int = 2) -> DataFrame:
+    """Rating rows from a folder of Parquet files, a bounded number of files per batch."""
     return (spark.readStream.schema(RATING_FEED).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
 
