@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize_counted
 
 
 def _range_of(lead: Column, cuts: list) -> Column:
@@ -42,8 +42,8 @@ def running_total_before(df: DataFrame, order_cols: list[str], weight: Column, o
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = materialize(df.withColumn("_w", weight), "ordered")
-    if base.count() <= SINGLE_TASK_ROWS:
+    base, rows = materialize_counted(df.withColumn("_w", weight), "ordered")
+    if rows <= SINGLE_TASK_ROWS:
         whole = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
         return (base.withColumn(out_col, F.coalesce(F.sum("_w").over(whole), F.lit(0)).cast("long"))
                 .drop("_w"))
@@ -74,9 +74,9 @@ def running_max_before(df: DataFrame, order_cols: list[str], value: str, out_col
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = materialize(df, "ordered")
+    base, rows = materialize_counted(df, "ordered")
     lead = order_cols[0]
-    if base.count() <= SINGLE_TASK_ROWS:
+    if rows <= SINGLE_TASK_ROWS:
         whole = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
         return base.withColumn(out_col, F.max(value).over(whole))
     probs = [i / ranges for i in range(1, ranges)]
