@@ -2,12 +2,9 @@
 
 Two wineries are linked when their normalised names are equal or their website
 hosts are equal. Linking every pair sharing a name would be quadratic in the
-size of a popular name, so the graph is bipartite instead: each winery links to
-one node per name key and one per host. Connected components are found by
-min-label propagation over that graph, alternating winery -> node and node ->
-winery minimum aggregates until no label changes. Each round is two partial
-aggregates, and the lineage is cut every few rounds by writing the labels to the
-shared work folder.
+size of a popular name, so each winery links only to the smallest winery id that
+holds the same name key or host, and groups are the connected components of
+those links.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import name_key, website_host
 from ..session import materialize
+from .components import connected_components
 
 
 def duplicate_names(current_wineries: DataFrame) -> DataFrame:
@@ -39,32 +37,17 @@ def winery_links(current_wineries: DataFrame) -> DataFrame:
     return nodes.select("wineryid", F.explode("_nodes").alias("node"))
 
 
-def connected_groups(ids: DataFrame, edges: DataFrame, checkpoint_every: int = 3,
-                     max_rounds: int = 100) -> DataFrame:
+def connected_groups(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """wineryid, group_id (smallest wineryid of its component), group_size."""
-    labels = ids.select("wineryid", F.col("wineryid").alias("label"))
-    edges = materialize(edges, "winery_edges")
-    for i in range(max_rounds):
-        node_labels = edges.join(labels, "wineryid").groupBy("node").agg(
-            F.min("label").alias("nlabel"))
-        pulled = (edges.join(node_labels, "node").groupBy("wineryid")
-                  .agg(F.min("nlabel").alias("nlabel")))
-        new = (labels.join(pulled, "wineryid", "left")
-               .select("wineryid", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                       (F.coalesce("nlabel", "label") < F.col("label")).alias("_changed")))
-        if (i + 1) % checkpoint_every == 0:
-            new = materialize(new, "winery_labels")
-        else:
-            new = new.persist()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select("wineryid", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("wineryid", F.col("label").alias("group_id"),
-                                              "group_size")
+    stored = materialize(edges, "winery_edges")
+    hubs = stored.groupBy("node").agg(F.min("wineryid").alias("hub"))
+    components = connected_components(stored.join(hubs, "node"), "wineryid", "hub")
+    groups = materialize(
+        ids.join(components, ids["wineryid"] == components["node"], "left")
+        .select("wineryid", F.coalesce("component", "wineryid").alias("group_id")),
+        "winery_groups")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("wineryid", "group_id", "group_size")
 
 
 def entity_groups(current_wineries: DataFrame) -> DataFrame:
