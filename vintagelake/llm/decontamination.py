@@ -60,7 +60,8 @@ def positional_index(docs: DataFrame, phrases: DataFrame) -> DataFrame:
 
     Places count from 1; the empty term is at 0 and right behind the last word.
     """
-    terms = phrases.select(F.explode(F.concat("words", F.array(F.lit("")))).alias("term")).distinct()
+    ends = docs.sparkSession.range(1).select(F.lit("").alias("term"))
+    terms = phrases.select(F.explode("words").alias("term")).unionByName(ends).distinct()
     terms = materialize(terms, "test_terms")
     words = (docs.select("doc_id", F.posexplode(padded_words(F.col("text"))).alias("place", "word"))
              .select("doc_id", "place", ascii_lower(F.col("word")).alias("term")))

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, packing, simhash, toxicity
+from ..session import run_folder
+from . import decontamination, neighbours, packing, simhash, toxicity, urls, warc
 from .tables import table
 
+URL_RULES = [
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+]
+
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
@@ -29,3 +38,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), window=4096)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as a WARC record and read the records back."""
+    archive = run_folder(spark, "warc")
+    warc.write_archive(table(spark, folder, "pages"), archive)
+    return warc.read_records(spark, archive)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return urls.url_verdicts(table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), every=100, k=10)
