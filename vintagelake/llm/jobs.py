@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
-from . import decontamination, neighbours, packing, simhash, toxicity, urls, warc
+from . import decontamination, neighbours, packing, repeats, simhash, toxicity, urls, warc
 from .tables import table
 
 URL_RULES = [
@@ -55,3 +55,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), every=100, k=10)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    return repeats.repeat_report(table(spark, folder, "documents"), length=400)
