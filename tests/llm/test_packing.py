@@ -38,7 +38,7 @@ def test_cuts_are_as_cheap_as_brute_force():
 
 def test_pieces_rebuild_every_document(spark):
     rnd = random.Random(4)
-    texts = [None, "", "  \n\t ", "Hello, WORLD! é É ﬁ <|endoftext|> \x85 a　b", "x" * 9000]
+    texts = [None, "", "  \n\t ", "Hello, WORLD! é É ﬁ <|endoftext|> \x85 a　b", "x" * 9000, "a\0b \0 c", "\u0301a e \u0301"]
     texts += [" ".join(rnd.choice(("one", "two.", "Trois!\n", "vier", "İstanbul", "12,5"))
                        for _ in range(rnd.choice((3, 50, 700, 6000)))) for _ in range(60)]
     rows = [(i, t, i) for i, t in enumerate(texts)]

@@ -53,7 +53,7 @@ def test_dropping_keeps_rows_and_whole_characters(spark):
     out = repeats.drop_repeats(df, 40)
     assert out.schema.names == df.schema.names
     got = {r["doc_id"]: r["text"] for r in out.collect()}
-    assert got == {1: "one aend", 2: "two END", 3: "", 4: "new", 5: "è", 6: "ũ"}
+    assert got == {1: "one aend", 2: "two END", 3: "", 4: "new", 5: "è", 6: ""}
 
 
 def test_chunks_do_not_change_blocks(monkeypatch):

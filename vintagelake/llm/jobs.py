@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
-from . import decontamination, neighbours, packing, repeats, simhash, toxicity, urls, warc
+from . import decontamination, language_model, neighbours, packing, pages, repeats, simhash, toxicity, urls, warc
 from .tables import table
 
 URL_RULES = [
@@ -60,3 +62,14 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere too."""
     return repeats.repeat_report(table(spark, folder, "documents"), length=400)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from those that are not held out."""
+    return language_model.score_texts(table(spark, folder, "documents"),
+                                      os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.extract_main_text(table(spark, folder, "pages"))

@@ -19,6 +19,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_ID = 2
+#: A character that is a token of its own between blanks.
+MARK = "\0"
 #: Penalties in tokens of padding: a cut at a sentence's end, and at a fixed step.
 SENTENCE_CUT, HARD_CUT = 2.0, 32.0
 #: Cost of a sequence of its own, so that short ones are not made for their own sake.
@@ -43,35 +46,69 @@ class WordTokenizer:
     of its words in turn.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.known: dict[str, bytes] = {}
+        self.mark, = self.ids(MARK)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """An array of unsigned 32-bit ids for each text; null is empty."""
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > self.remembered:
+        if len(self.known) > self.remembered:
             self.known.clear()
-            new = list(set().union(*words))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, ids in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(ids.ids, "<u4").tobytes()
+        found = [list(map(self.known.get, w)) for w in words]
+        new = list({w for ws, fs in zip(words, found) if None in fs
+                    for w, f in zip(ws, fs) if f is None})
+        self.learn(new)
         get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, w)), "<u4") for w in words]
+        return [np.frombuffer(b"".join(map(get, ws) if None in fs else fs), "<u4")
+                for ws, fs in zip(words, found)]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``: many in one call, told apart by a mark between them."""
+        marked = [w for w in words if MARK in w]
+        self.known.update((w, self.ids(w).tobytes()) for w in marked)
+        plain = [w for w in words if MARK not in w] if marked else words
+        for i in range(0, len(plain), 100):
+            part = plain[i:i + 100]
+            ids = self.ids(f" {MARK} ".join(part))
+            ends = (4 * np.append(np.flatnonzero(ids == self.mark), len(ids))).tolist()
+            raw, first = ids.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self.known[word] = raw[first:end]
+                first = end + 4
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    @property
+    def size(self) -> int:
+        """All ids, special ones included."""
+        return self.tokenizer.get_vocab_size()
+
+    def word_ends(self) -> np.ndarray:
+        """For each id, whether it ends a word."""
+        ends = np.zeros(self.size, bool)
+        for text, i in self.tokenizer.get_vocab().items():
+            ends[i] = text.endswith("</w>")
+        return ends
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its text ends a sentence."""
-        size = self.tokenizer.get_vocab_size()
-        ends = np.zeros(size + 1, bool)
+        ends = np.zeros(self.size, bool)
         for text, i in self.tokenizer.get_vocab().items():
             ends[i] = text.removesuffix("</w>")[-1:] in (".", "!", "?")
         return ends
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per worker process, so that its tasks share the words it remembers."""
+    return WordTokenizer(path)
+
+
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
     """Indexes into ``places`` of the best sequence ends; the last place is always one.
 
@@ -135,7 +172,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = word_tokenizer(path)
         ends = tokenizer.sentence_ends()
         sequence = TaskContext.get().partitionId() << 36
         # What is not packed yet: (doc_id, ids before, all ids, ids).
