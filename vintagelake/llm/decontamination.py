@@ -49,7 +49,7 @@ def test_phrases(items: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("w") - width + 1))
     runs = (words.select("item_id", "w", F.explode(starts).alias("at"))
             .select("item_id", F.slice("w", F.col("at"), width).alias("words"))
-            .withColumn("phrase", F.sha2(F.concat_ws(" ", "words"), 256)))
+            .withColumn("phrase", F.xxhash64("words")))
     runs = materialize(runs, "test_phrases")
     return (runs.select("phrase", "words").distinct(),
             runs.select("phrase", F.col("item_id").cast("string").alias("item_id")).distinct())
