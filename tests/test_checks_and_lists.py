@@ -84,19 +84,16 @@ def test_length_violations_count_code_points(spark):
         [("2", "code", 3), ("3", "acidity", 7)]
 
 
-@pytest.mark.parametrize("limit", [0, 10 ** 9])
-def test_consecutive_ids_same_in_parallel_and_single_task(spark, monkeypatch, limit):
-    monkeypatch.setattr(keymod, "SINGLE_TASK_ROWS", limit)
+@pytest.mark.parametrize("ranges", [1, 16])
+def test_consecutive_ids_do_not_depend_on_ranges(spark, ranges):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"), F.col("id").alias("v"))
-    got = keymod.consecutive_ids(df, ["k"], "key", 100).orderBy("k").select("key").collect()
+    got = keymod.consecutive_ids(df, ["k"], "key", 100, ranges).orderBy("k").select("key").collect()
     assert [r.key for r in got] == list(range(100, 5100))
 
 
-def test_running_max_same_in_parallel_and_single_task(spark, monkeypatch):
+@pytest.mark.parametrize("ranges", [1, 16])
+def test_running_max_does_not_depend_on_ranges(spark, ranges):
     df = spark.range(0, 3000).select(F.col("id").alias("k"), ((F.col("id") * 37) % 1009).alias("v"))
-    expected = [r.m for r in keymod.running_max_before(df, ["k"], "v", "m").orderBy("k").collect()]
-    monkeypatch.setattr(keymod, "SINGLE_TASK_ROWS", 0)
-    got = [r.m for r in keymod.running_max_before(df, ["k"], "v", "m").orderBy("k").collect()]
-    assert got == expected and expected[0] is None
+    got = [r.m for r in keymod.running_max_before(df, ["k"], "v", "m", ranges).orderBy("k").collect()]
     values = [(i * 37) % 1009 for i in range(3000)]
-    assert expected[1:] == [max(values[:i]) for i in range(1, 3000)]
+    assert got == [None] + [max(values[:i]) for i in range(1, 3000)]

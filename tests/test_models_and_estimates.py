@@ -71,6 +71,11 @@ def test_recommendations_are_unrated_rated_wines(spark):
     assert not any((u, w) in rated for u, w in zip(recs.userid, recs.wineid))
     assert recs.groupby("userid").size().max() <= 10
     assert set(recs.wineid) <= set(r.dropna(subset=["rating"]).wineid)
+    catalogue = duckdb.sql(f"select distinct wineid from '{folder}/wine_feed.parquet'").df()
+    assert set(recs.wineid) <= set(catalogue.wineid)
+    for _, own in recs.sort_values("rank").groupby("userid"):
+        assert own["rank"].tolist() == list(range(1, len(own) + 1))
+        assert own["score"].is_monotonic_decreasing
 
 
 def test_approx_distinct_raters_within_bound(spark):

@@ -22,23 +22,15 @@ def rounded_mean_from_tenths(sum_tenths: Column, count: Column, places: int = 2)
 
     With S tenths over n scores, the mean times 10**places is S * 10**(places-1) / n;
     rounding a/b half away from zero is floor((2|a| + b) / (2b)) with the sign of a.
-    The arithmetic is done in ``decimal(38, 0)`` so no step can overflow or round.
+    The remainder is taken off before dividing, so the quotient is whole and no step
+    can round; ``decimal(38, 0)`` keeps every step from overflowing.
     """
     if places < 1:
         raise ValueError("places must be at least 1")
     scale = 10 ** (places - 1)
     a = F.abs(sum_tenths).cast("decimal(38,0)") * F.lit(scale).cast("decimal(38,0)")
     b = count.cast("decimal(38,0)")
-    q = F.floor((a * 2 + b) / (b * 2))
+    top, bottom = a * 2 + b, b * 2
+    q = (top - top % bottom) / bottom
     signed = F.when(sum_tenths < 0, -q).otherwise(q)
     return F.when(count > 0, signed.cast("double") / F.lit(float(10 ** places)))
-
-
-def rounded_mean(score: Column, places: int = 2) -> Column:
-    """Aggregate: mean of the non-null one-decimal scores, exactly rounded to ``places``."""
-    return rounded_mean_from_tenths(F.sum(tenths(score)), F.count(score), places)
-
-
-def round_half_away(c: Column, places: int = 2) -> Column:
-    """Round a double half away from zero (Spark's ``round``, not banker's ``bround``)."""
-    return F.round(c, places)

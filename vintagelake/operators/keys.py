@@ -1,14 +1,11 @@
 """Running counts in a total order, computed in parallel: surrogate keys and ranks.
 
 A global window (``row_number()`` or a running sum with no partition) pulls every
-row into one task. Instead the rows are cut into ranges of the leading order
-column at approximate quantiles; each range is summed on its own, and each
-range's offset is the total of the ranges before it. The offsets table has one
-row per range, so it is bounded by the range count and safe to broadcast. The
-result depends only on the order, never on where the cuts fall, so any
-partitioning of the input gives the same numbers. Inputs whose stored copy
-holds at most ``SINGLE_TASK_ROWS`` rows (a food vocabulary, a list of distinct
-totals) skip the cutting and use one ordered window.
+row into one task. Instead the rows are dealt into ranges of the order columns
+and stored with their range; each range is summed on its own, and its offset is
+the total of the ranges before it. The offsets table has one row per range, so it
+is safe to broadcast. The result depends only on the order, never on where the
+ranges are cut, and one plan serves every size.
 """
 
 from __future__ import annotations
@@ -16,75 +13,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize_counted
+from ..session import materialize
 
 
-def _range_of(lead: Column, cuts: list) -> Column:
-    expr = F.lit(len(cuts))
-    for i in reversed(range(len(cuts))):
-        expr = F.when(lead < F.lit(cuts[i]), F.lit(i)).otherwise(expr)
-    return expr
-
-
-# Inputs up to this many rows are summed in one ordered window: their size is
-# checked on the stored copy, so the single task has a proven bound.
-SINGLE_TASK_ROWS = 1_000_000
+def in_ranges(df: DataFrame, order_cols: list[str], ranges: int | None = None) -> DataFrame:
+    """``df`` stored with ``_range``, the number of the range of ``order_cols`` a row is in."""
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(ranges, *order_cols)
+                       .withColumn("_range", F.spark_partition_id()), "ordered")
 
 
 def running_total_before(df: DataFrame, order_cols: list[str], weight: Column, out_col: str,
                          ranges: int | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``weight`` over all rows strictly before each row.
 
-    ``order_cols`` (ascending) must identify rows uniquely; the first one must be
-    numeric and non-null. The input is written once to the shared work folder,
-    so it is read consistently and its lineage is cut.
+    ``order_cols`` (ascending) must identify rows uniquely.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base, rows = materialize_counted(df.withColumn("_w", weight), "ordered")
-    if rows <= SINGLE_TASK_ROWS:
-        whole = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return (base.withColumn(out_col, F.coalesce(F.sum("_w").over(whole), F.lit(0)).cast("long"))
-                .drop("_w"))
-    lead = order_cols[0]
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(q for q in base.approxQuantile(lead, probs, 0.01) if q is not None))
-    ranged = base.withColumn("_range", _range_of(F.col(lead), cuts))
-    sizes = ranged.groupBy("_range").agg(F.sum("_w").alias("_n"))
+    ranged = in_ranges(df.withColumn("_w", weight), order_cols, ranges)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = ranged.groupBy("_range").agg(F.sum("_w").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(out_col, (F.col("_offset") + F.coalesce(F.sum("_w").over(within), F.lit(0)))
-                    .cast("long"))
-        .drop("_range", "_offset", "_w")
-    )
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn(out_col, (F.col("_offset") + F.coalesce(F.sum("_w").over(within), F.lit(0)))
+                        .cast("long"))
+            .drop("_range", "_offset", "_w"))
 
 
 def running_max_before(df: DataFrame, order_cols: list[str], value: str, out_col: str,
                        ranges: int | None = None) -> DataFrame:
     """Add ``out_col``: the greatest ``value`` over all rows strictly before each row.
 
-    Same cutting as :func:`running_total_before`, with maxima instead of sums; the
+    Same ranges as :func:`running_total_before`, with maxima instead of sums; the
     first row gets null.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base, rows = materialize_counted(df, "ordered")
-    lead = order_cols[0]
-    if rows <= SINGLE_TASK_ROWS:
-        whole = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return base.withColumn(out_col, F.max(value).over(whole))
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(q for q in base.approxQuantile(lead, probs, 0.01) if q is not None))
-    ranged = base.withColumn("_range", _range_of(F.col(lead), cuts))
-    tops = ranged.groupBy("_range").agg(F.max(value).alias("_top"))
+    ranged = in_ranges(df, order_cols, ranges)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tops.select("_range", F.max("_top").over(before).alias("_prior"))
+    offsets = ranged.groupBy("_range").agg(F.max(value).alias("_top")).select(
+        "_range", F.max("_top").over(before).alias("_prior"))
     within = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
     return (ranged.join(F.broadcast(offsets), "_range")

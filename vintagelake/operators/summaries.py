@@ -106,6 +106,26 @@ def vintage_rating_summary(ratings: DataFrame) -> DataFrame:
                     rounded_mean_from_tenths(F.col("_t"), F.col("ratings")).alias("avg_rating")))
 
 
+def rating_trend_by_vintage(ratings: DataFrame) -> DataFrame:
+    """Per wine and four-digit vintage: its ratings and their mean against the wine's.
+
+    Ratings of other vintages count in the wine's mean only. Means are compared as
+    products of whole tenths and counts, so equal means are equal.
+    """
+    year = F.when(F.col("vintage").rlike("^[0-9]{4}$") & (F.length("vintage") == 4), F.col("vintage").cast("int"))
+    parts = (ratings.where(F.col("wineid").isNotNull() & F.col("rating").isNotNull())
+             .groupBy("wineid", year.alias("vintage_year"))
+             .agg(F.count(F.lit(1)).alias("ratings"), F.sum(tenths(F.col("rating"))).alias("_t")))
+    whole = Window.partitionBy("wineid")
+    both = parts.withColumns({"_n": F.sum("ratings").over(whole), "_all": F.sum("_t").over(whole)})
+    mean, wine = F.col("_t") / (10 * F.col("ratings")), F.col("_all") / (10 * F.col("_n"))
+    left, right = F.col("_t") * F.col("_n"), F.col("_all") * F.col("ratings")
+    return (both.where(F.col("vintage_year").isNotNull())
+            .select("wineid", "vintage_year", "ratings", mean.alias("mean_rating"), wine.alias("wine_mean"),
+                    F.when(left == right, F.lit(0.0)).otherwise(mean - wine).alias("difference"),
+                    (left > right).alias("above_average")))
+
+
 def user_activity_summary(ratings: DataFrame) -> DataFrame:
     """Per non-null userid: ratings, distinct wines, mean score, first and last dates."""
     return (ratings.where(F.col("userid").isNotNull()).groupBy("userid")

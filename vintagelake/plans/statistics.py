@@ -55,6 +55,11 @@ def vintage_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return stats.vintage_rating_summary(_ratings(spark, folder))
 
 
+def wine_rating_trend_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of each wine per vintage year against the wine's overall mean."""
+    return stats.rating_trend_by_vintage(_ratings(spark, folder))
+
+
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: ratings, distinct wines, mean score, first and last activity."""
     return stats.user_activity_summary(_ratings(spark, folder))

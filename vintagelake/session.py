@@ -49,6 +49,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     own = tempfile.mkdtemp(prefix="vintagelake-")
     spark.conf.set(_CHECKPOINT_KEY, own)
     spark.sparkContext.setCheckpointDir(own)
@@ -69,7 +72,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -78,5 +81,5 @@ def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     path = run_folder(spark, name)
     seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path), int(seen.get["rows"])
