@@ -42,7 +42,7 @@ def test_gradients_match_differences():
 def test_windows_score_each_id_once():
     rng = np.random.default_rng(2)
     model = _model(rng)
-    texts = [rng.integers(0, 299, n) for n in (0, 1, 46, 47, 48, 79, 80, 500)]
+    texts = [rng.integers(0, 299, n) for n in (0, 1, 30, 31, 32, 33, 54, 55, 56, 500)]
     for text, total in zip(texts, model.score(texts)):
         s, want = np.concatenate(([299], text, [299])), 0.0
         for t in range(len(s) - 1):

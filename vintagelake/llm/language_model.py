@@ -30,9 +30,9 @@ from ..session import materialize
 from .packing import word_tokenizer
 from .simhash import LOWER
 
-WIDTH, WINDOW, OVERLAP, CLASSES = 16, 48, 16, 64
+WIDTH, WINDOW, OVERLAP, CLASSES = 16, 32, 8, 64
 #: Words between the training windows of a text.
-SPACING = 400
+SPACING = 600
 #: The end of a text as a word; no word holds a blank.
 END_WORD = b" "
 #: Words whose counts every task holds, and the smoothing of the unigram model.
@@ -127,6 +127,22 @@ class AttentionModel:
         logits -= np.log(np.exp(logits).sum(-1, keepdims=True))
         return logits, (e, q, k, v, a, h)
 
+    def target_scores(self, x: np.ndarray, y: np.ndarray, first: int) -> np.ndarray:
+        """Log-probabilities of the classes of ``y``, as ``forward`` has them, from place ``first`` on."""
+        p = self.params
+        e = p["ids"][x] + p["places"]
+        late = e[:, first:]
+        a = (late @ (p["q"] * np.float32(WIDTH ** -0.5))) @ (e @ p["k"]).transpose(0, 2, 1)
+        a += MASK[first:]
+        a -= a.max(-1, keepdims=True)
+        np.exp(a, out=a)
+        h = late + (a @ (e @ p["v"])) / a.sum(-1, keepdims=True)
+        logits = h @ p["out"]
+        logits += p["bias"]
+        logits -= logits.max(-1, keepdims=True)
+        chosen = np.take_along_axis(logits, self.classes[y[:, first:]][..., None], -1)[..., 0]
+        return chosen - np.log(np.exp(logits, out=logits).sum(-1))
+
     def gradients(self, x: np.ndarray, y: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean loss over the ``real`` targets; "rows" belongs to the embeddings of ``x``."""
         p, (logp, (e, q, k, v, a, h)) = self.params, self.forward(x)
@@ -167,14 +183,15 @@ class AttentionModel:
         text = np.repeat(np.arange(len(texts)), windows)
         number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
         total = np.zeros(len(texts))
-        for i in range(0, len(text), 256):
-            t, n = text[i:i + 256], number[i:i + 256]
-            place = n[:, None] * new + np.arange(WINDOW)
-            counted = (place < sizes[t, None]) & ((n[:, None] == 0) | (np.arange(WINDOW) >= OVERLAP))
-            at = begins[t, None] + np.minimum(place, sizes[t, None] - 1)
-            y = stream[at + 1]
-            logp = np.take_along_axis(self.forward(stream[at])[0], self.classes[y][..., None], -1)[..., 0]
-            total += np.bincount(t, ((logp + self.in_class[y]) * counted).sum(1), len(texts))
+        # Beyond a text's first window, the overlap is context only.
+        for chosen, first in ((number == 0, 0), (number > 0, OVERLAP)):
+            own, places = text[chosen], number[chosen, None] * new + np.arange(WINDOW)
+            for i in range(0, len(own), 64):
+                t, place = own[i:i + 64], places[i:i + 64]
+                at = begins[t, None] + np.minimum(place, sizes[t, None] - 1)
+                y = stream[at + 1]
+                logp = self.target_scores(stream[at], y, first) + self.in_class[y[:, first:]]
+                total += np.bincount(t, (logp * (place < sizes[t, None])[:, first:]).sum(1), len(texts))
         return total / np.log(10)
 
 
