@@ -12,8 +12,21 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _model(rng):
-    counts = rng.integers(1, 50, 300).astype(float)
-    return lm.AttentionModel.fresh(counts, lm.id_classes(counts, np.arange(300) % 2 == 0))
+    ends_word = np.arange(300) % 2 == 0
+    pairs = np.unique(rng.integers(0, 150, (4000, 2)), axis=0).T * 2 + 1
+    c = rng.integers(1, 50, pairs.shape[1])
+    counts = np.bincount(pairs[1], c, 300) + 1
+    model = lm.AttentionModel.fresh(*pairs, c, counts, ends_word)
+    model.params["out"] = rng.standard_normal((lm.WIDTH, lm.CLASSES)).astype(np.float32) / 4
+    return model
+
+
+def test_probabilities_of_all_next_ids_sum_to_one():
+    rng = np.random.default_rng(3)
+    model = _model(rng)
+    x = np.repeat(rng.integers(0, 300, (1, lm.WINDOW)), 300, 0)
+    y = np.repeat(np.arange(300)[:, None], lm.WINDOW, 1)
+    assert np.allclose(np.exp(model.log_prob(x, y)).sum(0), 1, rtol=1e-4)
 
 
 def test_gradients_match_differences():
@@ -24,11 +37,10 @@ def test_gradients_match_differences():
     real = rng.random((3, lm.WINDOW)) < 0.8
 
     def loss():
-        logp = np.take_along_axis(model.forward(x)[0], model.classes[y][..., None], -1)[..., 0]
-        return -(logp * real).sum() / real.sum()
+        return -(model.log_prob(x, y) * real).sum() / real.sum()
 
     found = model.gradients(x, y, real)
-    for name in ("out", "bias", "q", "k", "v", "places"):
+    for name in ("out", "q", "k", "v", "places"):
         for _ in range(5):
             at = tuple(rng.integers(0, n) for n in model.params[name].shape)
             model.params[name][at] += 1e-4
@@ -49,7 +61,7 @@ def test_windows_score_each_id_once():
             n = 0 if t < lm.WINDOW else 1 + (t - lm.WINDOW) // (lm.WINDOW - lm.OVERLAP)
             first = n * (lm.WINDOW - lm.OVERLAP)
             x = np.resize(s[first:t + 1], (1, lm.WINDOW))
-            want += model.forward(x)[0][0, t - first, model.classes[s[t + 1]]] + model.in_class[s[t + 1]]
+            want += model.log_prob(x, np.full_like(x, s[t + 1]))[0, t - first]
         assert math.isclose(total, want / math.log(10), rel_tol=1e-4)
 
 

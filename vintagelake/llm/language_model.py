@@ -1,11 +1,9 @@
 """Log-probabilities of texts under a small causal self-attention model.
 
-The model reads subword ids. Its attention layer predicts the class of the next
-id; within a class, ids follow their frequencies in the training texts. Classes
-hold ids of like frequency, apart for ids that end a word and for others.
-
-Word counts over all training texts give those frequencies. The attention layer
-is trained in numpy where the texts are: every training text gives evenly spaced
+The model reads subword ids. Word counts over all training texts tell how often
+each id follows another inside a word. Ids with like neighbours form a class, and
+the attention layer learns from wider context (such as the language of the text)
+which classes are likelier next than those frequencies say. It is trained in numpy where the texts are: every training text gives evenly spaced
 windows, each task descends along its own, and the tasks' parameters are
 averaged. Texts are scored in overlapping windows in which each id counts once,
 with at least ``OVERLAP`` ids before it except at the start of the text.
@@ -32,12 +30,16 @@ from .simhash import LOWER
 
 WIDTH, WINDOW, OVERLAP, CLASSES = 16, 32, 8, 64
 #: Words between the training windows of a text.
-SPACING = 600
+SPACING = 400
 #: The end of a text as a word; no word holds a blank.
 END_WORD = b" "
 #: Words whose counts every task holds, and the smoothing of the unigram model.
 FREQUENT, ADDED = 200_000, 0.1
-RATE, BATCH, PARAMETER_BLOCK = 0.01, 64, 4096
+#: Pairs of ids that the model keeps, the most frequent ones; the others are told by their second id.
+PAIRS = 2_000_000
+#: Directions in which ids are compared to form classes, and rounds to find them.
+DIRECTIONS, ROUNDS = 12, 15
+RATE, BATCH, PARAMETER_BLOCK = 0.15, 64, 4096
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -61,116 +63,162 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def id_counts(words: DataFrame, vocabulary: str) -> np.ndarray:
-    """Occurrences of each subword id in the counted words, one more for each; the last ids mark ends."""
+def id_pairs(words: DataFrame, vocabulary: str) -> DataFrame:
+    """before, id, c: how often an id follows another inside the counted words.
+
+    The end mark, the last id, stands before the first id of a word and after any
+    id that ends one, and follows itself at the end of a text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(vocabulary)
-        total = np.zeros(tokenizer.size)
+        end, ends_word = tokenizer.size - 1, tokenizer.word_ends()
         for batch in batches:
             ids = tokenizer.encode([w.decode(errors="replace") for w in batch["word"].to_pylist()])
-            total += np.bincount(np.concatenate(ids), np.repeat(batch["c"].to_numpy(), [len(i) for i in ids]),
-                                 tokenizer.size)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": found, "c": total[found]})
-
-    sums = words.where(F.col("word") != F.lit(END_WORD)).mapInArrow(run, "id long, c double").groupBy("id").agg(
-        F.sum("c").alias("c")).collect()
-    counts = np.ones(word_tokenizer(vocabulary).size)
-    for row in sums:
-        counts[row["id"]] += row["c"]
-    return counts
-
-
-def id_classes(counts: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
-    """A class per id: runs of like frequency with like total frequency; the end mark has its own."""
-    classes = np.zeros(len(counts), np.int32)
-    half = (CLASSES - 1) // 2
-    for kind in (False, True):
-        ids = np.flatnonzero(ends_word == kind)
-        ids = ids[np.argsort(-counts[ids], kind="stable")]
-        before = np.cumsum(counts[ids]) - counts[ids]
-        classes[ids] = 1 + half * kind + np.minimum(half * before / counts[ids].sum(), half - 1).astype(int)
+            flat = np.concatenate(ids).astype(np.int64)
+            before = np.append(end, flat[:-1])[:len(flat)]
+            pairs, at = np.unique(np.where(ends_word[before], end, before) * tokenizer.size + flat,
+                                  return_inverse=True)
+            c = np.bincount(at, np.repeat(batch["c"].to_numpy(), [len(i) for i in ids]), len(pairs))
+            yield pa.RecordBatch.from_pydict({"before": pairs // tokenizer.size, "id": pairs % tokenizer.size,
+                                              "c": c.astype(np.int64)})
+
+    end = F.lit(word_tokenizer(vocabulary).size - 1).cast("long")
+    is_end = F.col("word") == F.lit(END_WORD)
+    return (words.where(~is_end).mapInArrow(run, "before long, id long, c long")
+            .unionByName(words.where(is_end).select(end.alias("before"), end.alias("id"), "c"))
+            .groupBy("before", "id").agg(F.sum("c").alias("c")))
+
+
+def id_classes(before: np.ndarray, ids: np.ndarray, c: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A class per id: ids with like neighbours inside words share one; the end mark has its own.
+
+    Ids are placed by the leading directions of their scaled pair counts and then
+    grouped around centres, which start at the most frequent ids.
+    """
+    size = len(counts)
+    inner = (before != size - 1) & (ids != size - 1)
+    a, b = before[inner], ids[inner]
+    weight = c[inner] / np.sqrt((np.bincount(a, c[inner], size) + 10)[a] * (np.bincount(b, c[inner], size) + 10)[b])
+    place = np.random.default_rng(11).standard_normal((size, DIRECTIONS)) * (counts > 1)[:, None]
+    for _ in range(ROUNDS):
+        place = np.linalg.qr(np.stack([np.bincount(a, weight * p[b], size) + np.bincount(b, weight * p[a], size)
+                                       + p / 2 for p in place.T], 1))[0]
+    place /= np.linalg.norm(place, axis=1, keepdims=True) + 1e-9
+    centres = place[np.argsort(-counts[:-1], kind="stable")[:CLASSES - 1]]
+    for _ in range(ROUNDS):
+        nearest = np.argmax(place @ centres.T, 1)
+        centres = np.stack([np.bincount(nearest, counts * p, len(centres)) for p in place.T], 1)
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
+    classes = 1 + nearest
     classes[-1] = 0
     return classes
 
 
+class PairModel:
+    """Probability of an id after the one before it in its word, smoothed by the ids' own frequencies."""
+
+    def __init__(self, before: np.ndarray, ids: np.ndarray, c: np.ndarray, counts: np.ndarray,
+                 classes: np.ndarray, ends_word: np.ndarray):
+        size = self.size = len(counts)
+        share = counts / counts.sum()
+        # Ids with many different followers leave more to those not seen after them.
+        kinds = np.maximum(np.bincount(before, minlength=size), 1.0)
+        total = np.bincount(before, c, size) + kinds
+        keys = before * size + ids
+        order = np.argsort(keys)
+        # A last key beyond all others ends every search.
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.seen = np.append(np.log((c + kinds[before] * share[ids]) / total[before])[order], 0.0)
+        self.unseen, self.share = np.log(kinds / total), np.log(share)
+        self.state = np.where(ends_word, size - 1, np.arange(size))
+        self.state[-1] = size - 1
+        by_class = (np.bincount(before * CLASSES + classes[ids], c, size * CLASSES).reshape(size, CLASSES)
+                    + kinds[:, None] * np.bincount(classes, share, CLASSES))
+        self.class_shares = (by_class / total[:, None]).astype(np.float32)
+
+    def log_prob(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Of each id in ``y`` after the one in ``x``."""
+        before = self.state[x]
+        keys = before * self.size + y
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.seen[at], self.unseen[before] + self.share[y])
+
+
+def rows(m: np.ndarray) -> np.ndarray:
+    return m.reshape(-1, m.shape[-1])
+
+
 @dataclass
 class AttentionModel:
-    """One causal attention head over id embeddings, and a softmax over classes."""
+    """One causal attention head over id embeddings, whose output scales the pair model's classes."""
 
     params: dict[str, np.ndarray]
     classes: np.ndarray
-    in_class: np.ndarray  # log-probability of each id within its class
+    pairs: PairModel
 
     @classmethod
-    def fresh(cls, counts: np.ndarray, classes: np.ndarray) -> AttentionModel:
-        rng = np.random.default_rng(11)
-        shapes = {"ids": (len(counts), WIDTH), "places": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH),
-                  "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
-        params = {n: (rng.standard_normal(s) * (0.1 if n in ("ids", "places") else s[0] ** -0.5)).astype(np.float32)
-                  for n, s in shapes.items()}
-        mass = np.bincount(classes, counts, CLASSES)
-        params["bias"] = np.log(np.maximum(mass, 1) / mass.sum()).astype(np.float32)
-        return cls(params, classes, np.log(counts / mass[classes]))
-
-    def forward(self, x: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Log-probabilities of the next id's class at each place of each window."""
-        p = self.params
-        e = p["ids"][x] + p["places"]
-        q, k, v = e @ p["q"], e @ p["k"], e @ p["v"]
-        scores = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + MASK
-        a = np.exp(scores - scores.max(-1, keepdims=True))
-        a /= a.sum(-1, keepdims=True)
-        h = e + a @ v
-        logits = h @ p["out"] + p["bias"]
-        logits -= logits.max(-1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(-1, keepdims=True))
-        return logits, (e, q, k, v, a, h)
-
-    def target_scores(self, x: np.ndarray, y: np.ndarray, first: int) -> np.ndarray:
-        """Log-probabilities of the classes of ``y``, as ``forward`` has them, from place ``first`` on."""
+    def fresh(cls, before: np.ndarray, ids: np.ndarray, c: np.ndarray, counts: np.ndarray,
+              ends_word: np.ndarray) -> AttentionModel:
+        """From counts of pairs and of single ids; untrained, it scores like the pair model."""
+        size, rng = len(counts), np.random.default_rng(11)
+        classes = id_classes(before, ids, c, counts)
+        pairs = PairModel(before, ids, c, counts, classes, ends_word)
+        scales = {"ids": ((size, WIDTH), 0.1), "places": ((WINDOW, WIDTH), 0.1), "out": ((WIDTH, CLASSES), 0.0)}
+        scales |= {n: ((WIDTH, WIDTH), WIDTH ** -0.5) for n in "qkv"}
+        return cls({n: (rng.standard_normal(shape) * scale).astype(np.float32)
+                    for n, (shape, scale) in scales.items()}, classes, pairs)
+
+    def forward(self, x: np.ndarray, first: int = 0) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """Factor (as a logarithm) and scaled share of the next id's class, from place ``first`` of each window on."""
         p = self.params
         e = p["ids"][x] + p["places"]
         late = e[:, first:]
-        a = (late @ (p["q"] * np.float32(WIDTH ** -0.5))) @ (e @ p["k"]).transpose(0, 2, 1)
+        q = (rows(late) @ (p["q"] * np.float32(WIDTH ** -0.5))).reshape(late.shape)
+        k, v = ((rows(e) @ p[n]).reshape(e.shape) for n in "kv")
+        a = q @ k.transpose(0, 2, 1)
         a += MASK[first:]
         a -= a.max(-1, keepdims=True)
         np.exp(a, out=a)
-        h = late + (a @ (e @ p["v"])) / a.sum(-1, keepdims=True)
-        logits = h @ p["out"]
-        logits += p["bias"]
-        logits -= logits.max(-1, keepdims=True)
-        chosen = np.take_along_axis(logits, self.classes[y[:, first:]][..., None], -1)[..., 0]
-        return chosen - np.log(np.exp(logits, out=logits).sum(-1))
+        a /= a.sum(-1, keepdims=True)
+        h = late + a @ v
+        factor = np.clip(rows(h) @ p["out"], -30, 30)
+        scaled = np.exp(factor)
+        scaled *= self.pairs.class_shares[self.pairs.state[x[:, first:].ravel()]]
+        return factor, scaled, (e, q, k, v, a, h)
+
+    def log_prob(self, x: np.ndarray, y: np.ndarray, first: int = 0) -> np.ndarray:
+        """Of the ids ``y`` that follow those of ``x``, from place ``first`` of each window on."""
+        factor, scaled, _ = self.forward(x, first)
+        y = y[:, first:]
+        chosen = factor[np.arange(y.size), self.classes[y.ravel()]] - np.log(scaled.sum(-1))
+        return self.pairs.log_prob(x[:, first:], y) + chosen.reshape(y.shape)
 
     def gradients(self, x: np.ndarray, y: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean loss over the ``real`` targets; "rows" belongs to the embeddings of ``x``."""
-        p, (logp, (e, q, k, v, a, h)) = self.params, self.forward(x)
-        d = np.exp(logp)
-        np.put_along_axis(d, self.classes[y][..., None],
-                          np.take_along_axis(d, self.classes[y][..., None], -1) - 1, -1)
-        d *= (real / max(real.sum(), 1)).astype(np.float32)[..., None]
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        dh = d @ p["out"].T
+        p, (_, d, (e, q, k, v, a, h)) = self.params, self.forward(x)
+        d /= d.sum(-1, keepdims=True)
+        d[np.arange(y.size), self.classes[y.ravel()]] -= 1
+        d *= (real / max(real.sum(), 1)).astype(d.dtype).reshape(-1, 1)
+        dh = (d @ p["out"].T).reshape(h.shape)
         da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
-        ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+        ds = a * (da - (da * a).sum(-1, keepdims=True))
+        dq, dk = ds @ k * np.float32(WIDTH ** -0.5), ds.transpose(0, 2, 1) @ q
         de = dh + dq @ p["q"].T + dk @ p["k"].T + dv @ p["v"].T
-        return {"out": flat(h).T @ flat(d), "bias": flat(d).sum(0), "q": flat(e).T @ flat(dq),
-                "k": flat(e).T @ flat(dk), "v": flat(e).T @ flat(dv), "places": de.sum(0), "rows": de}
+        return {"out": rows(h).T @ d, "q": rows(e).T @ rows(dq), "k": rows(e).T @ rows(dk),
+                "v": rows(e).T @ rows(dv), "places": de.sum(0), "rows": de}
 
     def step(self, x: np.ndarray, y: np.ndarray, real: np.ndarray, squares: dict[str, np.ndarray]) -> None:
         """One step of gradient descent, scaled by past gradients of each parameter."""
         for name, g in self.gradients(x, y, real).items():
             if name == "rows":
-                name, (rows, at) = "ids", np.unique(x, return_inverse=True)
-                total = np.zeros((len(rows), WIDTH), np.float32)
-                np.add.at(total, at.ravel(), g.reshape(-1, WIDTH))
+                name, (used, at) = "ids", np.unique(x, return_inverse=True)
+                total = np.zeros((len(used), WIDTH), np.float32)
+                np.add.at(total, at.ravel(), rows(g))
                 g = total
             else:
-                rows = slice(None)
-            squares[name][rows] += g * g
-            self.params[name][rows] -= RATE * 5 * g / (np.sqrt(squares[name][rows]) + 1e-6)
+                used = slice(None)
+            squares[name][used] += g * g
+            self.params[name][used] -= RATE * g / (np.sqrt(squares[name][used]) + 1e-6)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each text, its end included."""
@@ -189,8 +237,7 @@ class AttentionModel:
             for i in range(0, len(own), 64):
                 t, place = own[i:i + 64], places[i:i + 64]
                 at = begins[t, None] + np.minimum(place, sizes[t, None] - 1)
-                y = stream[at + 1]
-                logp = self.target_scores(stream[at], y, first) + self.in_class[y[:, first:]]
+                logp = self.log_prob(stream[at], stream[at + 1], first)
                 total += np.bincount(t, (logp * (place < sizes[t, None])[:, first:]).sum(1), len(texts))
         return total / np.log(10)
 
@@ -204,9 +251,9 @@ def train_attention(texts: DataFrame, model: AttentionModel, vocabulary: str) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = word_tokenizer(vocabulary), len(model.classes) - 1
-        own = AttentionModel({n: p.copy() for n, p in model.params.items()}, model.classes, model.in_class)
+        own = AttentionModel({n: p.copy() for n, p in model.params.items()}, model.classes, model.pairs)
         squares = {n: np.full_like(p, 1e-8) for n, p in own.params.items()}
-        rows, steps = [], 0
+        windows, steps = [], 0
         for batch in batches:
             for text in batch["text"].to_pylist():
                 words = (text or "").split()
@@ -214,12 +261,12 @@ def train_attention(texts: DataFrame, model: AttentionModel, vocabulary: str) ->
                 parts = [words[i:i + WINDOW + 1] for i in range(0, len(words) or 1, SPACING)]
                 for i, ids in enumerate(tokenizer.encode([" ".join(p) for p in parts])):
                     ids = np.concatenate(([end] * (i == 0), ids, [end] * (len(parts[i]) <= WINDOW)))[:WINDOW + 1]
-                    rows.append(np.pad(ids, (0, WINDOW + 1 - len(ids)), constant_values=-1).astype(np.int64))
-                while len(rows) >= BATCH:
-                    block, rows, steps = np.array(rows[:BATCH]), rows[BATCH:], steps + 1
+                    windows.append(np.pad(ids, (0, WINDOW + 1 - len(ids)), constant_values=-1).astype(np.int64))
+                while len(windows) >= BATCH:
+                    block, windows, steps = np.array(windows[:BATCH]), windows[BATCH:], steps + 1
                     own.step(np.maximum(block[:, :-1], 0), np.maximum(block[:, 1:], 0), block[:, 1:] >= 0, squares)
-        if rows:
-            block, steps = np.array(rows), steps + 1
+        if windows:
+            block, steps = np.array(windows), steps + 1
             own.step(np.maximum(block[:, :-1], 0), np.maximum(block[:, 1:], 0), block[:, 1:] >= 0, squares)
         flat = np.concatenate([own.params[n].ravel() for n in names]) if steps else np.zeros(0, np.float32)
         for i in range(0, len(flat), PARAMETER_BLOCK):
@@ -238,7 +285,7 @@ def train_attention(texts: DataFrame, model: AttentionModel, vocabulary: str) ->
     flat = np.frombuffer(b"".join(r["part"] for r in sorted(parts, key=lambda r: r["block"])), np.float32)
     ends = np.cumsum([model.params[n].size for n in names])
     learned = {n: part.reshape(model.params[n].shape) for n, part in zip(names, np.split(flat, ends[:-1]))}
-    return AttentionModel(learned, model.classes, model.in_class)
+    return AttentionModel(learned, model.classes, model.pairs)
 
 
 def score_texts(docs: DataFrame, vocabulary: str, folds: int = 10) -> DataFrame:
@@ -258,10 +305,13 @@ def score_texts(docs: DataFrame, vocabulary: str, folds: int = 10) -> DataFrame:
     words = materialize(count_words(training), "word_counts")
     total = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     base = float(np.log10(total["n"] + ADDED * (total["v"] + 1)))
-    counts = id_counts(words, vocabulary)
-    counts[-1] += training.count()
-    model = train_attention(training, AttentionModel.fresh(
-        counts, id_classes(counts, word_tokenizer(vocabulary).word_ends())), vocabulary)
+    pairs = materialize(id_pairs(words, vocabulary), "id_pairs")
+    ends_word = word_tokenizer(vocabulary).word_ends()
+    single = pairs.groupBy("id").agg(F.sum("c").alias("c")).toArrow()
+    counts = np.bincount(single["id"].to_numpy(), single["c"].to_numpy(), len(ends_word)) + 1
+    kept = pairs.orderBy(F.desc("c"), "before", "id").limit(PAIRS).toArrow()
+    model = AttentionModel.fresh(*(kept[n].to_numpy() for n in ("before", "id", "c")), counts, ends_word)
+    model = train_attention(training, model, vocabulary)
     top = words.orderBy(F.desc("c"), "word").limit(FREQUENT).toArrow()
     # At most FREQUENT words and one model of fixed size, whatever the size of the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(
