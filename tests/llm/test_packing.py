@@ -36,6 +36,13 @@ def test_cuts_are_as_cheap_as_brute_force():
         assert cost(cuts) == best[len(places)]
 
 
+def test_ids_of_stops_and_commas():
+    words, whole = packing.WordTokenizer(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    for text in ("a.,b a., b. c", "x's, it's. É. ñ, é, ².", "_. a_, 3. 4.5, . , \n.\n a.\n", "T̈. İ, ſ.",
+                 "日本, 語. 語。", "a.\r b,\t c. d,", "...", "a. . b", "’s. 's, 're, don't."):
+        assert words.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_rebuild_every_document(spark):
     rnd = random.Random(4)
     texts = [None, "", "  \n\t ", "Hello, WORLD! é É ﬁ <|endoftext|> \x85 a　b", "x" * 9000, "a\0b \0 c", "\u0301a e \u0301"]

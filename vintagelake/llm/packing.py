@@ -16,6 +16,7 @@ by one block and at most one sequence per task ends early.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ from pyspark.sql import functions as F
 END_ID = 2
 #: A character that is a token of its own between blanks.
 MARK = "\0"
+#: A full stop or comma between a Latin letter or digit and a blank is a token of its own. Set apart, it
+#: leaves fewer distinct words.
+PLAIN_STOP = re.compile(r"([.,])(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ].)(?![^ \n])")
 #: Penalties in tokens of padding: a cut at a sentence's end, and at a fixed step.
 SENTENCE_CUT, HARD_CUT = 2.0, 32.0
 #: Cost of a sequence of its own, so that short ones are not made for their own sake.
@@ -55,7 +59,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """An array of unsigned 32-bit ids for each text; null is empty."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        words = [PLAIN_STOP.sub(r" \1", t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
         found = [list(map(self.known.get, w)) for w in words]
@@ -81,7 +85,7 @@ class WordTokenizer:
                 first = end + 4
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     @property
     def size(self) -> int:
