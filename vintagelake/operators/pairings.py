@@ -20,14 +20,15 @@ FIRST_FOOD_KEY = 1000001
 
 
 def explode_elements(accepted: DataFrame) -> DataFrame:
-    """One row per list element of accepted wines: wineid, position, food.
+    """One row per list element of accepted wines: wineid, position, food, regionid, wineryid.
 
     Repeats keep their own positions; an empty list gives one row with a null
     position and a null food.
     """
     return accepted.select(
-        "wineid", F.posexplode_outer(list_items(F.col("harmonize"))).alias("position", "food")
-    ).select("wineid", F.col("position").cast("int").alias("position"), "food")
+        "wineid", "regionid", "wineryid",
+        F.posexplode_outer(list_items(F.col("harmonize"))).alias("position", "food")
+    ).select("wineid", F.col("position").cast("int").alias("position"), "food", "regionid", "wineryid")
 
 
 def first_appearances(elements: DataFrame) -> DataFrame:
@@ -59,14 +60,12 @@ def food_dimension(keys: DataFrame, pictures: DataFrame) -> DataFrame:
     return keys.join(pics, "Harmonize").select("HarmonizeID", "Harmonize", "harmonize_url")
 
 
-def bridge(elements: DataFrame, accepted: DataFrame, foods: DataFrame) -> DataFrame:
+def bridge(elements: DataFrame, foods: DataFrame) -> DataFrame:
     """One row per element whose food is in the food dimension:
     WineID, RegionID, WineryID, HarmonizeID. Repeated items stay repeated."""
-    wines = accepted.select(F.col("wineid"), F.col("regionid").alias("RegionID"),
-                            F.col("wineryid").alias("WineryID"))
-    keyed = elements.join(foods.select(F.col("Harmonize").alias("food"), "HarmonizeID"), "food")
-    return keyed.join(wines, "wineid").select(
-        F.col("wineid").alias("WineID"), "RegionID", "WineryID", "HarmonizeID")
+    return elements.join(foods.select(F.col("Harmonize").alias("food"), "HarmonizeID"), "food").select(
+        F.col("wineid").alias("WineID"), F.col("regionid").alias("RegionID"),
+        F.col("wineryid").alias("WineryID"), "HarmonizeID")
 
 
 def foods_without_picture(elements: DataFrame, pictures: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ class Star:
 
     @cached_property
     def joined_table(self) -> DataFrame:
-        return bridge(self.elements, self.accepted, self.harmonize_table)
+        return bridge(self.elements, self.harmonize_table)
 
     @cached_property
     def regions_table(self) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import rounded_mean_from_tenths, tenths
+from ..session import materialize
 from .keys import running_total_before
 
 
@@ -142,8 +143,8 @@ def rank_by_rating_sum(ratings: DataFrame) -> DataFrame:
     a parallel running sum over the totals in descending order gives the ranks,
     and wines join back to their total's rank.
     """
-    totals = (ratings.where(F.col("wineid").isNotNull() & F.col("rating").isNotNull())
-              .groupBy("wineid").agg(F.sum(tenths(F.col("rating"))).alias("_t")))
+    totals = materialize(ratings.where(F.col("wineid").isNotNull() & F.col("rating").isNotNull())
+                         .groupBy("wineid").agg(F.sum(tenths(F.col("rating"))).alias("_t")), "wine_totals")
     per_total = totals.groupBy("_t").agg(F.count(F.lit(1)).alias("_n"))
     ranked = running_total_before(per_total.withColumn("_neg", -F.col("_t")), ["_neg"],
                                   F.col("_n"), "_above")
@@ -164,24 +165,41 @@ def ratings_with(ratings: DataFrame, wines: DataFrame, *cols: str) -> DataFrame:
     return ratings.join(side, "wineid")
 
 
+def score_counts(ratings: DataFrame, wines: DataFrame) -> DataFrame:
+    """country, rating, ratings: how often each wine got each score, with the wine's country.
+
+    Counting comes before the join, so a wine with very many ratings joins as a few rows.
+    """
+    counts = (ratings.where(F.col("wineid").isNotNull() & F.col("rating").isNotNull())
+              .groupBy("wineid", "rating").agg(F.count(F.lit(1)).alias("ratings")))
+    return ratings_with(counts, wines, F.col("Country").alias("country"))
+
+
 def monthly_rating_trend(ratings: DataFrame, wines: DataFrame) -> DataFrame:
-    """Per (month, type) of rated wines' dated ratings: count and mean score."""
-    r = ratings_with(ratings.where(F.col("date").isNotNull()), wines, "Type")
-    return (r.groupBy(F.trunc(F.to_date("date"), "month").alias("month"),
-                      F.col("Type").alias("type"))
-            .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
+    """Per (month, type) of rated wines' dated ratings: count and mean score.
+
+    Ratings are summed per wine and month before wines join.
+    """
+    sums = (ratings.where(F.col("wineid").isNotNull() & F.col("date").isNotNull())
+            .groupBy("wineid", F.trunc(F.to_date("date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("scored"),
+                 F.sum(tenths(F.col("rating"))).alias("tenths")))
+    return (ratings_with(sums, wines, F.col("Type").alias("type")).groupBy("month", "type")
+            .agg(F.sum("n").alias("ratings"),
+                 F.try_divide(F.sum("tenths"), 10 * F.sum("scored")).alias("mean_rating")))
 
 
 def exact_quantiles(values: DataFrame, group: str, value: str,
-                    fractions: dict[str, str]) -> DataFrame:
+                    fractions: dict[str, str], count: Column | None = None) -> DataFrame:
     """Exact quantiles per group: the smallest value v with at least q of the
     group's values at most v.
 
     Works on the histogram of (group, value) counts rather than on the values, so
     no group's values are ever sorted or held together; only distinct values are.
-    ``fractions`` maps output names to decimal fractions given as text.
+    ``fractions`` maps output names to decimal fractions given as text; ``count``
+    says how many values a row stands for, one by default.
     """
-    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    hist = values.groupBy(group, value).agg(F.sum(F.lit(1) if count is None else count).alias("_c"))
     upto = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(group)
     cum = hist.select(group, value, F.sum("_c").over(upto).alias("_cum"),
@@ -195,17 +213,15 @@ def exact_quantiles(values: DataFrame, group: str, value: str,
 
 def rating_quantiles_by_country(ratings: DataFrame, wines: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of scores per country of rated wines."""
-    r = ratings_with(ratings.where(F.col("rating").isNotNull()), wines,
-                     F.col("Country").alias("country"))
-    return exact_quantiles(r, "country", "rating", {"median": "0.5", "p90": "0.9"})
+    return exact_quantiles(score_counts(ratings, wines), "country", "rating",
+                           {"median": "0.5", "p90": "0.9"}, F.col("ratings"))
 
 
 def rating_histogram_by_country(ratings: DataFrame, wines: DataFrame) -> DataFrame:
     """Per (country, whole-star bucket): ratings and their share of the country."""
-    r = ratings_with(ratings.where(F.col("rating").isNotNull()), wines,
-                     F.col("Country").alias("country"))
     bucket = F.least(F.floor("rating"), F.lit(4)).cast("int")
-    counts = r.groupBy("country", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("ratings"))
+    counts = score_counts(ratings, wines).groupBy("country", bucket.alias("bucket")).agg(
+        F.sum("ratings").alias("ratings"))
     total = F.sum("ratings").over(Window.partitionBy("country"))
     return counts.select("country", "bucket", "ratings", (F.col("ratings") / total).alias("share"))
 

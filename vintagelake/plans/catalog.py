@@ -44,7 +44,7 @@ def _elements(spark: SparkSession, folder: str):
 
 def explode_pairings(spark: SparkSession, folder: str) -> DataFrame:
     """One row per food-list element of accepted wines: wineid, position, food."""
-    return _elements(spark, folder)[2]
+    return _elements(spark, folder)[2].select("wineid", "position", "food")
 
 
 def food_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
