@@ -66,6 +66,17 @@ def test_proximity_finds_changed_passage(spark):
     assert dc.phrase_matches(docs, index, phrases).collect() == []
 
 
+def test_texts_that_begin_inside_a_phrase(spark):
+    common, rare = [f"c{i}" for i in range(10)], ["r1", "r2", "r3"]
+    phrase = common[:2] + rare + common[2:]
+    docs = [(1, " ".join(phrase[2:] + ["more"] * 5)), (2, " ".join(phrase[3:])), (3, " ".join(phrase))]
+    docs += [(d, " ".join(common[::-1])) for d in range(4, 9)]
+    items = [(1, " ".join(phrase))]
+    got = dc.contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                           spark.createDataFrame(items, "item_id long, text string"))
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == _slow(docs, items, 13)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

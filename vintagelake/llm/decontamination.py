@@ -88,7 +88,9 @@ def _rarest_lists(index: DataFrame, phrases: DataFrame, found_terms: bool = Fals
 
 def phrase_matches(docs: DataFrame, index: DataFrame, phrases: DataFrame) -> DataFrame:
     """doc_id, start, phrase, n: every place where a phrase of n words occurs whole."""
-    places = (_rarest_lists(index, phrases).groupBy("doc_id", "phrase", "start", "lists")
+    # A text that begins inside a phrase has its terms at starts before the first word.
+    places = (_rarest_lists(index, phrases).where(F.col("start") >= 1)
+              .groupBy("doc_id", "phrase", "start", "lists")
               .agg(F.count_distinct("rank").alias("found")).where(F.col("found") == F.col("lists"))
               .join(phrases, "phrase"))
     by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "words")).alias("at"))
