@@ -22,6 +22,19 @@ def test_page_without_article_element():
     assert text.count(LONG.strip()) == 3 and "So." in text and len(text) < 12
 
 
+def test_pages_with_little_besides_their_text():
+    for n in (1, 2, 5, 8):
+        parts = [f"{i} {LONG}".strip() for i in range(n)]
+        assert pages.main_text("".join(f"<p>{x}</p>" for x in parts)).split("\n\n") == parts
+        assert pages.main_text("".join(f"<div>{x}</div>" for x in parts)).split("\n\n") == parts
+        whole = ["Title", "By me", *parts, "The end."]
+        menu = "<ul>" + "<li><a href='/x'>Menu</a>" * 9 + "</ul>"
+        html = f"<h1><a href='/'>Title</a></h1><p>By me</p>{''.join(f'<p>{x}</p>' for x in parts)}<p>The end.</p>"
+        assert pages.main_text(html).split("\n\n") == whole
+        text = pages.main_text(f"<div>{menu}</div><div>{html}</div><div>{menu}</div>").split("\n\n")
+        assert [x for x in text if x != "Menu"] == whole and text.count("Menu") < 9
+
+
 def test_odd_pages(spark):
     assert [pages.main_text(h) for h in (None, "", " ", "<", "<p", "<script>x", "plain words")] == [
         "", "", "", "<", "", "", "plain words"]

@@ -5,7 +5,8 @@ its text length over its number of tags. Gaussian smoothing lets short lines
 share in the ratio of their neighbours, and two clusters of smoothed ratios tell
 content from boilerplate. The content lines then select regions: where most of
 their text lies in article elements, those articles are the main text, short
-lines included; otherwise the content lines themselves are.
+lines included; otherwise it reaches from the first content line to the last, and on
+to other text that shares a container with content lines, but not to mere links.
 
 Menus, footers, forms, comments and the like are left out by their element or by
 the names in their class, id and role, wherever they stand.
@@ -37,36 +38,51 @@ LABELS = frozenset("""ad ads advert advertisement adverts alert banner breadcrum
 #: Elements closed by the next of their kind, if nothing closed them before.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks that group other blocks; all others stand in the group around them.
+CONTAINERS = frozenset("dialog div fieldset nav aside header footer form menu td th".split())
 WORD = re.compile(r"[a-z]+")
+LETTER = re.compile(r"\w")
+
+
+#: What holds for text outside all elements, as kept for open ones.
+OUTSIDE = ("", False, 0, (0, 0), False)
 
 
 class PageLines(HTMLParser):
-    """Lines of a page: [text parts, tags, number of the enclosing article or 0, skipped]."""
+    """Lines of a page: [text parts, tags, number of the enclosing article or 0, skipped, groups, own text].
+
+    The groups are the numbers of the container that the line is in and of the one
+    that it is a part of: text right inside a container is a part of the next outer
+    one. A line has text of its own if it is a heading or has words outside links.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, skipped, article
-        self.articles = 0
-        self.lines: list[list] = [[[], 0, 0, False]]
+        self.open: list[tuple[str, bool, int, tuple[int, int], bool]] = []  # tag, skipped, article, groups, link
+        self.articles = self.containers = 0
+        self.lines: list[list] = [[[], 0, 0, False, (0, 0), False]]
 
     def _line(self) -> None:
-        _, skipped, article = self.open[-1] if self.open else ("", False, 0)
+        _, skipped, article, groups, _ = self.open[-1] if self.open else OUTSIDE
         last = self.lines[-1]
-        if last[0] or last[2:] != [article, skipped]:
-            self.lines.append([[], 0, article, skipped])
+        if last[0] or last[2:4] != [article, skipped]:
+            self.lines.append([[], 0, article, skipped, groups, False])
+        else:
+            last[4:] = groups, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             ended = SIBLINGS.get(tag, set()) | {"p"}
             if self.open and self.open[-1][0] not in ended and tag not in SIBLINGS:
                 # Inline elements left open inside a paragraph end with it.
-                tops = [t for t, _, _ in self.open[::-1]]
+                tops = [x[0] for x in self.open[::-1]]
                 first = next((i for i, t in enumerate(tops) if t in BLOCKS), None)
                 if first is not None and tops[first] == "p":
                     del self.open[len(self.open) - first - 1:]
             while self.open and self.open[-1][0] in ended:
                 self.open.pop()
-        _, skipped, article = self.open[-1] if self.open else ("", False, 0)
+        _, skipped, article, groups, link = self.open[-1] if self.open else OUTSIDE
         if tag not in VOID:
             if tag in ("article", "main") and not article and not skipped:
                 self.articles += 1
@@ -75,9 +91,18 @@ class PageLines(HTMLParser):
             hidden = any(k == "hidden" for k, _ in attrs)
             skipped = (skipped or hidden or tag in SKIPPED or tag == "header" and not article
                        or tag not in ("html", "body", "main") and not LABELS.isdisjoint(WORD.findall(names)))
-            self.open.append((tag, skipped, article))
+            if tag in CONTAINERS:
+                self.containers += 1
+                groups = self.containers, groups[0]
+            elif tag in BLOCKS:
+                groups = groups[0], groups[0]
+            keys = {k for k, _ in attrs}
+            # An anchor that only names a place in the page is no link.
+            link = tag not in BLOCKS and (link or tag == "a" and ("href" in keys or keys.isdisjoint(("id", "name"))))
+            self.open.append((tag, skipped, article, groups, link))
         if tag in BLOCKS:
             self._line()
+            self.lines[-1][5] = tag in HEADINGS
         elif tag == "br":
             self.lines[-1][0].append(" ")
         self.lines[-1][1] += 1
@@ -91,24 +116,28 @@ class PageLines(HTMLParser):
             self._line()
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.lines[-1][0].append(data)
+        _, skipped, _, _, link = self.open[-1] if self.open else OUTSIDE
+        if not skipped:
+            line = self.lines[-1]
+            line[0].append(data)
+            line[5] = line[5] or not link and LETTER.search(data) is not None
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.5) -> np.ndarray:
-    """Gaussian smoothing; beyond the ends there is nothing."""
+    """Gaussian smoothing; near the ends, only the lines that exist have weight."""
     reach = int(3 * sigma)
     kernel = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2 * sigma ** 2))
-    return np.convolve(ratios, kernel / kernel.sum())[reach:reach + len(ratios)]
+    total, weight = (np.convolve(x, kernel)[reach:reach + len(ratios)] for x in (ratios, np.ones(len(ratios))))
+    return total / weight
 
 
 def split_ratio(values: np.ndarray) -> float:
-    """The value halfway between the means of two clusters."""
+    """The value halfway between the means of two clusters; below all values if they are alike."""
+    if np.ptp(values) < 1e-6:
+        return values.min() - 1
     cut = values.mean()
     for _ in range(50):
         low, high = values[values <= cut], values[values > cut]
-        if not len(high):
-            return cut - 1
         new = (low.mean() + high.mean()) / 2
         if new == cut:
             break
@@ -125,23 +154,27 @@ def main_text(html: str | None) -> str:
     parser = PageLines()
     parser.feed(html)
     parser.close()
-    lines = [(" ".join("".join(parts).split()), tags, article)
-             for parts, tags, article, skipped in parser.lines if not skipped]
+    lines = [(" ".join("".join(parts).split()), tags, article, groups, own)
+             for parts, tags, article, skipped, groups, own in parser.lines if not skipped]
     lines = [x for x in lines if x[0]]
     if not lines:
         return ""
-    sizes = np.array([len(t) for t, _, _ in lines], float)
-    ratios = smoothed(sizes / np.array([max(tags, 1) for _, tags, _ in lines]))
+    sizes = np.array([len(x[0]) for x in lines], float)
+    ratios = smoothed(sizes / np.array([max(x[1], 1) for x in lines]))
     content = ratios > split_ratio(ratios)
-    articles = np.array([a for _, _, a in lines])
+    articles = np.array([x[2] for x in lines])
     if 2 * sizes[content & (articles > 0)].sum() >= sizes[content].sum():
         chosen = articles > 0
     else:
+        groups, own = np.array([x[3] for x in lines]), np.array([x[4] for x in lines])
+        inner, outer = groups[content & own].T
+        beside = own & (np.isin(groups[:, 0], inner) | np.isin(groups[:, 1], outer))
         # Short lines between content lines belong to the same region.
+        found, reached = np.flatnonzero(content), np.flatnonzero(content | beside)
         chosen = np.zeros(len(lines), bool)
-        found = np.flatnonzero(content)
+        chosen[reached[0]:reached[-1] + 1] = own[reached[0]:reached[-1] + 1]
         chosen[found[0]:found[-1] + 1] = True
-    return "\n\n".join(t for (t, _, _), c in zip(lines, chosen) if c)
+    return "\n\n".join(x[0] for x, c in zip(lines, chosen) if c)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
