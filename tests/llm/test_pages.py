@@ -38,6 +38,9 @@ def test_pages_with_little_besides_their_text():
 def test_odd_pages(spark):
     assert [pages.main_text(h) for h in (None, "", " ", "<", "<p", "<script>x", "plain words")] == [
         "", "", "", "<", "", "", "plain words"]
+    for text in ("I <3 you", "1 < 2", "a <- b", "<p>x <= y"):
+        assert pages.main_text(text) == text.removeprefix("<p>")
+    assert [pages.main_text("text " + x) for x in ("<b", "</p", "<!-- x", "<?php")] == ["text"] * 4
     assert pages.main_text("<article>" + "<div>" * 3000 + "deep") == "deep"
     df = spark.createDataFrame([(1, None, None, "x"), (1, None, None, "x"), (2, "u", "<p>é", "x")],
                                "page_id long, url string, html string, text string")

@@ -43,6 +43,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("dialog div fieldset nav aside header footer form menu td th".split())
 WORD = re.compile(r"[a-z]+")
 LETTER = re.compile(r"\w")
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
 
 
 #: What holds for text outside all elements, as kept for open ones.
@@ -149,7 +150,7 @@ def main_text(html: str | None) -> str:
     """The page's main text: blocks in page order with an empty line between them."""
     html = html or ""
     last = html.rfind("<")
-    if last >= 0 and html[last + 1:last + 2].strip(" <") and ">" not in html[last:]:
+    if last >= 0 and TAG_START.match(html, last) and ">" not in html[last:]:
         html = html[:last]  # a tag that the end of the page cuts off
     parser = PageLines()
     parser.feed(html)
