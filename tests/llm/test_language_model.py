@@ -65,6 +65,20 @@ def test_windows_score_each_id_once():
         assert math.isclose(total, want / math.log(10), rel_tol=1e-4)
 
 
+def test_training_reaches_the_end_of_long_texts(spark):
+    rnd = random.Random(4)
+    texts = [" ".join(rnd.choices(["one", "two", "red"], k=300) + ["garden", "water"]) for _ in range(60)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    pairs = lm.id_pairs(lm.count_words(df), VOCABULARY).toPandas()
+    tokenizer = lm.word_tokenizer(VOCABULARY)
+    columns = [pairs[n].to_numpy() for n in ("before", "id", "c")]
+    counts = np.bincount(columns[1], columns[2], tokenizer.size) + 1
+    fresh = lm.AttentionModel.fresh(*columns, counts, tokenizer.word_ends())
+    learned = lm.train_attention(df, fresh, VOCABULARY)
+    late = tokenizer.encode(["garden"])[0]
+    assert (learned.params["ids"][late] != fresh.params["ids"][late]).all()
+
+
 def test_scores_of_a_small_corpus(spark, monkeypatch):
     monkeypatch.setattr(lm, "FREQUENT", 20)
     rnd = random.Random(5)

@@ -3,9 +3,9 @@
 The model reads subword ids. Word counts over all training texts tell how often
 each id follows another inside a word. Ids with like neighbours form a class, and
 the attention layer learns from wider context (such as the language of the text)
-which classes are likelier next than those frequencies say. It is trained in numpy where the texts are: every training text gives evenly spaced
-windows, each task descends along its own, and the tasks' parameters are
-averaged. Texts are scored in overlapping windows in which each id counts once,
+which classes are likelier next than those frequencies say. It is trained in numpy
+where the texts are: adjoining windows cover every training text from end to end,
+each task descends along its own, and the tasks' parameters are averaged. Texts are scored in overlapping windows in which each id counts once,
 with at least ``OVERLAP`` ids before it except at the start of the text.
 
 A word unigram model with additive smoothing serves as the baseline. Counts of
@@ -29,8 +29,6 @@ from .packing import word_tokenizer
 from .simhash import LOWER
 
 WIDTH, WINDOW, OVERLAP, CLASSES = 16, 32, 8, 64
-#: Words between the training windows of a text.
-SPACING = 400
 #: The end of a text as a word; no word holds a blank.
 END_WORD = b" "
 #: Words whose counts every task holds, and the smoothing of the unigram model.
@@ -212,9 +210,8 @@ class AttentionModel:
         for name, g in self.gradients(x, y, real).items():
             if name == "rows":
                 name, (used, at) = "ids", np.unique(x, return_inverse=True)
-                total = np.zeros((len(used), WIDTH), np.float32)
-                np.add.at(total, at.ravel(), rows(g))
-                g = total
+                order = np.argsort(at.ravel(), kind="stable")
+                g = np.add.reduceat(rows(g)[order], np.searchsorted(at.ravel()[order], np.arange(len(used))))
             else:
                 used = slice(None)
             squares[name][used] += g * g
@@ -245,6 +242,13 @@ class AttentionModel:
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
+def training_windows(text: np.ndarray, end: int) -> np.ndarray:
+    """Rows of WINDOW + 1 ids in which each id of the text, and its end, follows another once; -1 fills the last."""
+    row = np.full(-(-(len(text) + 1) // WINDOW) * WINDOW + 1, -1, np.int64)
+    row[0], row[1:len(text) + 1], row[len(text) + 1] = end, text, end
+    return np.lib.stride_tricks.sliding_window_view(row, WINDOW + 1)[::WINDOW]
+
+
 def train_attention(texts: DataFrame, model: AttentionModel, vocabulary: str) -> AttentionModel:
     """Descend along windows of all ``texts`` in each task, then average the tasks' parameters."""
     names = list(model.params)
@@ -253,21 +257,24 @@ def train_attention(texts: DataFrame, model: AttentionModel, vocabulary: str) ->
         tokenizer, end = word_tokenizer(vocabulary), len(model.classes) - 1
         own = AttentionModel({n: p.copy() for n, p in model.params.items()}, model.classes, model.pairs)
         squares = {n: np.full_like(p, 1e-8) for n, p in own.params.items()}
-        windows, steps = [], 0
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                words = (text or "").split()
-                # A window's ids come from at most as many words, so only those are encoded.
-                parts = [words[i:i + WINDOW + 1] for i in range(0, len(words) or 1, SPACING)]
-                for i, ids in enumerate(tokenizer.encode([" ".join(p) for p in parts])):
-                    ids = np.concatenate(([end] * (i == 0), ids, [end] * (len(parts[i]) <= WINDOW)))[:WINDOW + 1]
-                    windows.append(np.pad(ids, (0, WINDOW + 1 - len(ids)), constant_values=-1).astype(np.int64))
-                while len(windows) >= BATCH:
-                    block, windows, steps = np.array(windows[:BATCH]), windows[BATCH:], steps + 1
-                    own.step(np.maximum(block[:, :-1], 0), np.maximum(block[:, 1:], 0), block[:, 1:] >= 0, squares)
-        if windows:
-            block, steps = np.array(windows), steps + 1
+        windows, steps, rng = np.zeros((0, WINDOW + 1), np.int64), 0, np.random.default_rng(11)
+
+        def descend(block: np.ndarray) -> None:
             own.step(np.maximum(block[:, :-1], 0), np.maximum(block[:, 1:], 0), block[:, 1:] >= 0, squares)
+
+        for batch in batches:
+            for first in range(0, batch.num_rows, 200):
+                texts = tokenizer.encode(batch["text"].slice(first, 200).to_pylist())
+                windows = np.concatenate([windows, *(training_windows(t, end) for t in texts)])
+                # Mixed, so that a step does not follow a single long text.
+                rng.shuffle(windows)
+                whole = len(windows) // BATCH * BATCH
+                for i in range(0, whole, BATCH):
+                    descend(windows[i:i + BATCH])
+                windows, steps = windows[whole:], steps + whole // BATCH
+        if len(windows):
+            descend(windows)
+            steps += 1
         flat = np.concatenate([own.params[n].ravel() for n in names]) if steps else np.zeros(0, np.float32)
         for i in range(0, len(flat), PARAMETER_BLOCK):
             yield pa.RecordBatch.from_pydict({"block": [i // PARAMETER_BLOCK], "steps": [float(steps)],
