@@ -54,7 +54,7 @@ def test_gradients_match_differences():
 def test_windows_score_each_id_once():
     rng = np.random.default_rng(2)
     model = _model(rng)
-    texts = [rng.integers(0, 299, n) for n in (0, 1, 30, 31, 32, 33, 54, 55, 56, 500)]
+    texts = [rng.integers(0, 299, n) for n in (0, 1, 30, 31, 32, 33, 46, 47, 48, 49, 54, 55, 56, 78, 79, 80, 500)]
     for text, total in zip(texts, model.score(texts)):
         s, want = np.concatenate(([299], text, [299])), 0.0
         for t in range(len(s) - 1):
@@ -65,6 +65,13 @@ def test_windows_score_each_id_once():
         assert math.isclose(total, want / math.log(10), rel_tol=1e-4)
 
 
+def test_later_ids_are_scored_with_sixteen_before_them(monkeypatch):
+    model, firsts = _model(np.random.default_rng(2)), []
+    monkeypatch.setattr(model, "log_prob", lambda x, y, first=0: firsts.append(first) or np.zeros(y[:, first:].shape))
+    model.score([np.arange(200)])
+    assert len(firsts) == 2 and firsts[0] == 0 and firsts[1] >= 16
+
+
 def test_training_reaches_the_end_of_long_texts(spark):
     rnd = random.Random(4)
     texts = [" ".join(rnd.choices(["one", "two", "red"], k=300) + ["garden", "water"]) for _ in range(60)]
