@@ -108,3 +108,15 @@ def test_scores_of_a_small_corpus(spark, monkeypatch):
                             rel_tol=1e-9)
         assert r["score"] < 0
     assert lm.score_texts(df.limit(0), VOCABULARY).collect() == []
+
+
+def test_rare_pairs_count_as_much_as_listed_ones(spark, monkeypatch):
+    monkeypatch.setattr(lm, "id_classes", lambda before, ids, c, counts: np.append(
+        1 + np.arange(len(counts) - 1) % (lm.CLASSES - 1), 0))
+    rnd = random.Random(6)
+    words = ["".join(rnd.choices("abcdefgh", k=9)) for _ in range(80)]
+    df = spark.createDataFrame([(i, " ".join(rnd.choices(words, k=60))) for i in range(60)], "doc_id long, text string")
+    whole = {r["doc_id"]: r["score"] for r in lm.score_texts(df, VOCABULARY).collect()}
+    monkeypatch.setattr(lm, "PAIRS", 25)
+    for r in lm.score_texts(df, VOCABULARY).collect():
+        assert math.isclose(r["score"], whole[r["doc_id"]], rel_tol=1e-3)

@@ -9,14 +9,15 @@ each task descends along its own, and the tasks' parameters are averaged. Texts
 with at least ``OVERLAP`` ids before it except at the start of the text.
 
 A word unigram model with additive smoothing serves as the baseline. Counts of
-the most frequent words go to every task; the others are joined.
+the most frequent words and pairs of ids go to every task; the others are joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ WIDTH, WINDOW, OVERLAP, CLASSES = 16, 48, 16, 64
 END_WORD = b" "
 #: Words whose counts every task holds, and the smoothing of the unigram model.
 FREQUENT, ADDED = 200_000, 0.1
-#: Pairs of ids that the model keeps, the most frequent ones; the others are told by their second id.
+#: Pairs of ids whose counts every task holds, the most frequent ones; the others are joined.
 PAIRS = 2_000_000
 #: Directions in which ids are compared to form classes, and rounds to find them.
 DIRECTIONS, ROUNDS = 12, 15
@@ -116,21 +117,26 @@ class PairModel:
     """Probability of an id after the one before it in its word, smoothed by the ids' own frequencies."""
 
     def __init__(self, before: np.ndarray, ids: np.ndarray, c: np.ndarray, counts: np.ndarray,
-                 classes: np.ndarray, ends_word: np.ndarray):
+                 classes: np.ndarray, ends_word: np.ndarray, others: pa.Table | None = None):
+        """``others`` sums up the pairs that are not listed: before, class of the id, kinds, c."""
         size = self.size = len(counts)
+        if others is None:
+            others = pa.table({n: np.zeros(0, np.int64) for n in ("before", "class", "kinds", "c")})
+        first, group, more_kinds, more = (others[n].to_numpy() for n in ("before", "class", "kinds", "c"))
         share = counts / counts.sum()
         # Ids with many different followers leave more to those not seen after them.
-        kinds = np.maximum(np.bincount(before, minlength=size), 1.0)
-        total = np.bincount(before, c, size) + kinds
+        kinds = np.maximum(np.bincount(before, minlength=size) + np.bincount(first, more_kinds, size), 1.0)
+        total = np.bincount(before, c, size) + np.bincount(first, more, size) + kinds
         keys = before * size + ids
         order = np.argsort(keys)
         # A last key beyond all others ends every search.
         self.keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.seen = np.append(np.log((c + kinds[before] * share[ids]) / total[before])[order], 0.0)
-        self.unseen, self.share = np.log(kinds / total), np.log(share)
+        self.kinds, self.unseen, self.share = kinds, np.log(kinds / total), np.log(share)
         self.state = np.where(ends_word, size - 1, np.arange(size))
         self.state[-1] = size - 1
-        by_class = (np.bincount(before * CLASSES + classes[ids], c, size * CLASSES).reshape(size, CLASSES)
+        by_class = ((np.bincount(before * CLASSES + classes[ids], c, size * CLASSES)
+                     + np.bincount(first * CLASSES + group, more, size * CLASSES)).reshape(size, CLASSES)
                     + kinds[:, None] * np.bincount(classes, share, CLASSES))
         self.class_shares = (by_class / total[:, None]).astype(np.float32)
 
@@ -141,6 +147,12 @@ class PairModel:
         at = np.searchsorted(self.keys, keys)
         return np.where(self.keys[at] == keys, self.seen[at], self.unseen[before] + self.share[y])
 
+    def unlisted(self, text: np.ndarray) -> np.ndarray:
+        """Keys of the pairs in a text, its end included, that ``log_prob`` takes as never seen."""
+        stream = np.concatenate(([self.size - 1], text, [self.size - 1])).astype(np.int64)
+        keys = self.state[stream[:-1]] * self.size + stream[1:]
+        return keys[self.keys[np.searchsorted(self.keys, keys)] != keys]
+
 
 def rows(m: np.ndarray) -> np.ndarray:
     return m.reshape(-1, m.shape[-1])
@@ -156,11 +168,14 @@ class AttentionModel:
 
     @classmethod
     def fresh(cls, before: np.ndarray, ids: np.ndarray, c: np.ndarray, counts: np.ndarray,
-              ends_word: np.ndarray) -> AttentionModel:
-        """From counts of pairs and of single ids; untrained, it scores like the pair model."""
+              ends_word: np.ndarray, others: Callable[[np.ndarray], pa.Table] | None = None) -> AttentionModel:
+        """From counts of pairs and of single ids; untrained, it scores like the pair model.
+
+        ``others`` sums up the pairs that are not listed, given the classes of the ids.
+        """
         size, rng = len(counts), np.random.default_rng(11)
         classes = id_classes(before, ids, c, counts)
-        pairs = PairModel(before, ids, c, counts, classes, ends_word)
+        pairs = PairModel(before, ids, c, counts, classes, ends_word, others and others(classes))
         scales = {"ids": ((size, WIDTH), 0.1), "places": ((WINDOW, WIDTH), 0.1), "out": ((WIDTH, CLASSES), 0.0)}
         scales |= {n: ((WIDTH, WIDTH), WIDTH ** -0.5) for n in "qkv"}
         return cls({n: (rng.standard_normal(shape) * scale).astype(np.float32)
@@ -295,6 +310,26 @@ def train_attention(texts: DataFrame, model: AttentionModel, vocabulary: str) ->
     return AttentionModel(learned, model.classes, model.pairs)
 
 
+def class_sums(pairs: DataFrame, classes: np.ndarray) -> pa.Table:
+    """before, class, kinds, c: how many ``pairs`` lead from an id to a class, and how often."""
+    of_id = pairs.sparkSession.createDataFrame(pa.table({"id": np.arange(len(classes)), "class": classes}))
+    return (pairs.join(F.broadcast(of_id), "id").groupBy("before", "class")
+            .agg(F.count(F.lit(1)).alias("kinds"), F.sum("c").alias("c")).toArrow())
+
+
+def pair_gains(pairs: DataFrame, model: PairModel) -> DataFrame:
+    """pair, gain: what scores lack for each of ``pairs``, which the model does not list."""
+    size, kinds, share = model.size, model.kinds, model.share
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, ids, c = (batch[n].to_numpy() for n in ("before", "id", "c"))
+            yield pa.RecordBatch.from_pydict({"pair": before * size + ids,
+                                              "gain": np.log1p(c / (kinds[before] * np.exp(share[ids])))})
+
+    return pairs.mapInArrow(run, "pair long, gain double")
+
+
 def score_texts(docs: DataFrame, vocabulary: str, folds: int = 10) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score for every row of ``docs``.
 
@@ -317,13 +352,22 @@ def score_texts(docs: DataFrame, vocabulary: str, folds: int = 10) -> DataFrame:
     single = pairs.groupBy("id").agg(F.sum("c").alias("c")).toArrow()
     counts = np.bincount(single["id"].to_numpy(), single["c"].to_numpy(), len(ends_word)) + 1
     kept = pairs.orderBy(F.desc("c"), "before", "id").limit(PAIRS).toArrow()
-    model = AttentionModel.fresh(*(kept[n].to_numpy() for n in ("before", "id", "c")), counts, ends_word)
+    listed = [kept[n].to_numpy() for n in ("before", "id", "c")]
+    others = sums = None
+    if len(kept) == PAIRS:
+        before, i, c = (F.lit(int(x[-1])) for x in listed)
+        others = pairs.where((F.col("c") < c) | (F.col("c") == c) & (
+            (F.col("before") > before) | (F.col("before") == before) & (F.col("id") > i)))
+        sums = partial(class_sums, others)
+    model = AttentionModel.fresh(*listed, counts, ends_word, sums)
     model = train_attention(training, model, vocabulary)
     top = words.orderBy(F.desc("c"), "word").limit(FREQUENT).toArrow()
     # At most FREQUENT words and one model of fixed size, whatever the size of the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(
         (top["word"].to_pylist(), np.log10(top["c"].to_numpy() + ADDED) - base, model))
 
+    look_up = others is not None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, values, model = shared.value
         known, tokenizer = dict(zip(frequent, values.tolist())), word_tokenizer(vocabulary)
@@ -335,17 +379,24 @@ def score_texts(docs: DataFrame, vocabulary: str, folds: int = 10) -> DataFrame:
                 split = [[*text_words(t), END_WORD] for t in raw]
                 found = [[*map(known.get, w)] for w in split]
                 rare = [[w for w, v in zip(ws, vs) if v is None] for ws, vs in zip(split, found)]
+                ids = tokenizer.encode(raw)
+                unlisted = [model.pairs.unlisted(t) if look_up else [] for t in ids]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(range(row, row + part.num_rows), pa.int64()), part["doc_id"], part["held_out"],
                     pa.array(map(len, split), pa.int64()), pa.array(rare, pa.list_(pa.binary())),
                     pa.array([sum(v for v in vs if v is not None) for vs in found], pa.float64()),
-                    pa.array(model.score(tokenizer.encode(raw)))],
-                    ["row", "doc_id", "held_out", "n_tokens", "rare", "base", "score"])
+                    pa.array(unlisted, pa.list_(pa.int64())), pa.array(model.score(ids))],
+                    ["row", "doc_id", "held_out", "n_tokens", "rare", "base", "pairs", "score"])
                 row += part.num_rows
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     scored = materialize(texts.mapInArrow(run, f"row long, doc_id {kind}, held_out boolean, n_tokens long, "
-                                               "rare array<binary>, base double, score double"), "text_scores")
+                                               "rare array<binary>, base double, pairs array<long>, score double"),
+                         "text_scores")
+    if look_up:
+        gains = (scored.select("row", F.explode("pairs").alias("pair")).join(pair_gains(others, model.pairs), "pair")
+                 .groupBy("row").agg((F.sum("gain") / float(np.log(10))).alias("gain")))
+        scored = scored.join(gains, "row", "left").withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0.0)))
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row")
             .agg(F.count_if(F.col("c").isNull()).alias("unknown"),
                  F.sum(F.log10(F.coalesce("c", F.lit(0)) + F.lit(ADDED)) - F.lit(base)).alias("rest")))
