@@ -20,10 +20,11 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .ranges import in_order, running_sums
 
 #: Depths in a band.
 BAND = 16
@@ -33,26 +34,6 @@ SUMS = ["leaves", "saved"]
 PARTS = ["s0", "s1", "s2", "s3"]
 
 
-def _running(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Add running sums of ``values`` over the turns of each conversation so far.
-
-    ``rows`` lie in ranges of (conv_id, place). Each range is summed on its own.
-    Only conversations at a range's borders go on in another one, so what they
-    bring along is at most two rows a range, and safe to broadcast.
-    """
-    cut = (rows.groupBy("range").agg(F.min("conv_id").alias("low"), F.max("conv_id").alias("high"))
-           .select(F.explode(F.array("low", "high")).alias("conv_id")).distinct())
-    parts = (rows.join(F.broadcast(cut), "conv_id").groupBy("conv_id", "range")
-             .agg(*[F.sum(v).alias(n) for n, v in values.items()]))
-    before = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    brought = parts.select("conv_id", "range", *[F.sum(n).over(before).alias(f"_{n}") for n in values])
-    so_far = Window.partitionBy("conv_id", "range").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.withColumns({n: F.sum(v).over(so_far) for n, v in values.items()})
-            .join(F.broadcast(brought), ["conv_id", "range"], "left")
-            .withColumns({n: F.col(n) + F.coalesce(f"_{n}", F.lit(0)) for n in values})
-            .drop(*[f"_{n}" for n in values]))
-
-
 def number_turns(turns: DataFrame, **values: Column) -> DataFrame:
     """conv_id, depth (from 1) and ``values`` of every turn.
 
@@ -65,13 +46,8 @@ def number_turns(turns: DataFrame, **values: Column) -> DataFrame:
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"), "turn",
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
-    ranges = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = materialize(
-        rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-        .select("conv_id", F.spark_partition_id().alias("range"),
-                F.monotonically_increasing_id().alias("place"), *[v.alias(n) for n, v in values.items()]),
-        "placed_turns")
-    return _running(placed, {"depth": F.lit(1).cast("long")})
+    placed = in_order(rows, order, "conv_id", *[v.alias(n) for n, v in values.items()])
+    return running_sums(placed, "conv_id", {"depth": F.lit(1).cast("long")})
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
@@ -82,7 +58,7 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     # Two 64-bit hashes of a turn and its place, as four numbers whose sums cannot overflow.
     hashes = [F.xxhash64(F.lit(seed), "depth", "content") for seed in (1, 2)]
     own = dict(zip(PARTS, [x for h in hashes for x in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]))
-    return _running(numbered, own).select(
+    return running_sums(numbered, "conv_id", own).select(
         "conv_id", "depth", "chars", _name(*[F.col(n) for n in PARTS]).alias("node"),
         _name(*[F.col(n) - v for n, v in own.items()]).alias("parent"))
 
