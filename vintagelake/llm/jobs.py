@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import decontamination, language_model, neighbours, packing, pages, repeats, simhash, toxicity, urls, warc
+from . import bpe, decontamination, language_model, neighbours, packing, pages, repeats, simhash, toxicity, urls, warc
 from .tables import table
 
 URL_RULES = [
@@ -73,3 +74,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return pages.extract_main_text(table(spark, folder, "pages"))
+
+
+def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's token ids, and checksum of the text they decode to."""
+    coded = bpe.decode_documents(bpe.encode_documents(table(spark, folder, "documents")))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
