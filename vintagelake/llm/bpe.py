@@ -27,12 +27,12 @@ TEXTS = 500
 
 
 class FragmentEncoder:
-    """Ids of texts under the vocabulary file at ``path``, and texts of ids.
+    """Ids of texts under the vocabulary file at ``path``.
 
     At most ``remembered`` words and as many fragments are kept at once.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -46,7 +46,6 @@ class FragmentEncoder:
         self.whole_only = [MARK, *[t["content"] for t in settings["added_tokens"]]]
         self.joined = joined_pairs([t.removesuffix(self.end) for t in model["vocab"]])
         self.mark = self.pieces(MARK)
-        self.texts = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
         self.words: dict[str, bytes] = {}
         self.fragments: dict[str, bytes] = {}
 
@@ -96,10 +95,6 @@ class FragmentEncoder:
         self.learn_words(list(set().union(*cut) - self.words.keys()))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
-    def decode(self, ids: bytes) -> str:
-        """The texts of ``ids``, with blanks between them."""
-        return " ".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 def joined_pairs(tokens: list[str]) -> np.ndarray:
     """Whether two characters stand side by side inside any token; a blank joins what it follows."""
@@ -117,6 +112,20 @@ def fragment_encoder(path: str) -> FragmentEncoder:
     return FragmentEncoder(path)
 
 
+@cache
+def token_texts(path: str) -> list[str]:
+    """The text of every id."""
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_file(path).get_vocab()
+    return sorted(vocabulary, key=vocabulary.__getitem__)
+
+
+def decode(ids: bytes, texts: list[str]) -> str:
+    """The texts of ``ids``, with blanks between them."""
+    return " ".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def _path(vocabulary: str | None) -> str:
     return vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -151,8 +160,9 @@ def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataF
     """
     path = _path(vocabulary)
 
-    def decode(batch: pa.RecordBatch) -> dict:
-        texts = map(fragment_encoder(path).decode, batch["ids"].to_pylist())
-        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())}
+    def run(batch: pa.RecordBatch) -> dict:
+        texts = token_texts(path)
+        return {"doc_id": batch["doc_id"], "ids": batch["ids"],
+                "text": pa.array([decode(ids.as_py(), texts) for ids in batch["ids"]], pa.string())}
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, text string")
+    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, text string")
