@@ -22,8 +22,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur more than once."""
-    return repeats.drop_repeats(docs, length=400)
+    """Cut passages of 200 bytes, some 40 words, and more that occur more than once."""
+    return repeats.drop_repeats(docs, length=200)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
