@@ -2,8 +2,8 @@
 
 A token never spans two neighbouring bytes that stand side by side inside no entry
 of the vocabulary. Texts are cut at every such place, blanks first of all. The
-fragments are short and recur far more often than whole words or texts do, so each
-is encoded once, on its own, and a text's ids are those of its fragments in turn.
+fragments are encoded on their own, each once however often it occurs in the texts at
+hand, and a text's ids are those of its fragments in turn.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ TEXTS = 500
 class FragmentEncoder:
     """Ids of texts under the vocabulary file at ``path``.
 
-    At most ``remembered`` words and as many fragments are kept at once.
+    About ``remembered`` words are kept at once.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -47,7 +47,6 @@ class FragmentEncoder:
         self.joined = joined_pairs([t.removesuffix(self.end) for t in model["vocab"]])
         self.mark = self.pieces(MARK)
         self.words: dict[str, bytes] = {}
-        self.fragments: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> str:
         """The words that the vocabulary sees in ``text``, a character a byte, each followed by a blank."""
@@ -60,28 +59,35 @@ class FragmentEncoder:
         ends = (np.flatnonzero(~self.joined[codes[:-1], codes[1:]]) + 1).tolist()
         return [pieces[a:b] for a, b in zip([0, *ends], [*ends, len(pieces)])] if pieces else []
 
-    def learn_fragments(self, fragments: set[str]) -> None:
+    def fragment_ids(self, fragments: set[str]) -> dict[str, bytes]:
+        """The ids of each fragment, encoded on its own."""
         ending = [f for f in fragments if f[-1] == " "]
         inside = [f for f in fragments if f[-1] != " "]
+        out: dict[str, bytes] = {}
         for model, names, texts in ((self.final, ending, [f[:-1] for f in ending]), (self.inner, inside, inside)):
             if texts:
                 found = model.encode(texts, is_pretokenized=True, add_special_tokens=False)
                 raw = np.array(found.ids, "<u4").tobytes()
-                ends = 4 * np.searchsorted(np.array(found.word_ids), np.arange(len(texts) + 1))
-                self.fragments.update((n, raw[a:b]) for n, a, b in zip(names, ends.tolist(), ends[1:].tolist()))
+                ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(texts) + 1))).tolist()
+                out.update(zip(names, [raw[a:b] for a, b in zip(ends, ends[1:])]))
+        return out
 
     def learn_words(self, words: list[str]) -> None:
-        if len(self.fragments) > self.remembered:
-            self.fragments.clear()
         whole = {w for w in words if any(map(w.__contains__, self.whole_only))}
         for w in whole:
             ids = self.whole.encode(w, add_special_tokens=False).ids
             self.words[w] = np.array(ids, "<u4").tobytes()
-        words = [w for w in words if w not in whole]
+        # Plain letters are one piece as they are, in lower case.
+        plain = {w for w in words if w.isascii() and w.isalpha()}
+        other = [w for w in words if w not in whole and w not in plain]
+        words = [*plain, *other]
         if words:
-            fragments = self.cut(self.pieces(f" {MARK} ".join(words)))
-            self.learn_fragments(set(fragments) - self.fragments.keys())
-            ids, first = list(map(self.fragments.__getitem__, fragments)), 0
+            lowered = " ".join(plain).lower().split(" ") if plain else []
+            pieces = [f" {self.mark}".join(lowered) + " "] if plain else []
+            pieces += [self.pieces(f" {MARK} ".join(other))] if other else []
+            fragments = self.cut(self.mark.join(pieces))
+            known, first = self.fragment_ids(set(fragments)), 0
+            ids = list(map(known.__getitem__, fragments))
             ends = [i for i, f in enumerate(fragments) if f == self.mark] + [len(fragments)]
             for word, end in zip(words, ends, strict=True):
                 self.words[word] = b"".join(ids[first:end])
