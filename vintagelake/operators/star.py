@@ -13,6 +13,7 @@ of all ratings) is reduced map-side and the join sees one row per wine.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -29,13 +30,23 @@ from .validation import accepted_of, quarantine_of, with_reasons
 def average_ratings(ratings: DataFrame) -> DataFrame:
     """Per non-null wineid with a non-null rating: ratings (count) and avg_rating,
     the exact mean rounded to 2 places half away from zero. Input: unique ratings."""
-    return (
-        ratings.where(F.col("wineid").isNotNull() & F.col("rating").isNotNull())
-        .groupBy("wineid")
-        .agg(F.count("rating").alias("ratings"), F.sum(tenths(F.col("rating"))).alias("_tenths"))
-        .select("wineid", "ratings",
-                rounded_mean_from_tenths(F.col("_tenths"), F.col("ratings")).alias("avg_rating"))
-    )
+    return averages_of_sums(rating_sums(ratings))
+
+
+def rating_sums(ratings: DataFrame) -> DataFrame:
+    """Per non-null wineid with a non-null rating: ratings (count) and tenths, their exact sum.
+
+    Sums of separate sets of ratings may be added up later.
+    """
+    return (ratings.where(F.col("wineid").isNotNull() & F.col("rating").isNotNull())
+            .groupBy("wineid")
+            .agg(F.count("rating").alias("ratings"), F.sum(tenths(F.col("rating"))).alias("tenths")))
+
+
+def averages_of_sums(sums: DataFrame) -> DataFrame:
+    """wineid, ratings and avg_rating from :func:`rating_sums`."""
+    return sums.select("wineid", "ratings",
+                       rounded_mean_from_tenths(F.col("tenths"), F.col("ratings")).alias("avg_rating"))
 
 
 def region_dimension(accepted: DataFrame) -> DataFrame:
@@ -61,6 +72,17 @@ def rated_wine_dimension(accepted: DataFrame, averages: DataFrame) -> DataFrame:
         F.col("avg_rating").alias("Avg_Rating"))
 
 
+@dataclass(frozen=True)
+class StarTables:
+    """Five star tables that are already stored; dashboard queries take them like a :class:`Star`."""
+
+    wines_table: DataFrame
+    wineries_table: DataFrame
+    regions_table: DataFrame
+    harmonize_table: DataFrame
+    joined_table: DataFrame
+
+
 class Star:
     """The five star tables of a set of feeds and the intermediates they come from.
 

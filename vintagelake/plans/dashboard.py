@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import dashboard as dash
 from ..operators import summaries as stats
 from ..operators.star import build_star
+from ..sinks.warehouse import published_star
 from ..sources.feeds import Feeds
+from .publishing import publish_star_schema
 
 DEFAULT_TYPE, DEFAULT_COUNTRY, DEFAULT_FOOD = "all", "France", "Poultry"
 
@@ -81,6 +83,22 @@ def facet_values(spark: SparkSession, folder: str, type: str = DEFAULT_TYPE,
     return dash.facets(_star(spark, folder), type, country, food)
 
 
+SESSION = [dash.FilterState(1), dash.FilterState(2, country="France", food="Poultry"),
+           dash.FilterState(3, type="Red", food="Beef"), dash.FilterState(4, food="Truffle")]
+
+
+def dashboard_from_published_tables(spark: SparkSession, folder: str,
+                                    states: Sequence[dash.FilterState] = tuple(SESSION),
+                                    namespace: str = "dashboard_warehouse") -> DataFrame:
+    """Publish the star tables once, then answer a session of filter states from them.
+
+    The answers read the stored tables alone; :func:`vintagelake.sinks.warehouse.published_star`
+    gives the same tables to every other dashboard operator.
+    """
+    publish_star_schema(spark, folder, namespace)
+    return dash.answer_states(published_star(spark, namespace), states)
+
+
 def card_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Every card with its wine count, mean ABV and mean rating."""
     return dash.all_cards(_star(spark, folder))

@@ -9,12 +9,9 @@ from ..operators import constraints as con
 from ..operators import entities
 from ..operators.current import current_wineries, current_wines, unique_ratings
 from ..operators.profile import profile
-from ..schemas import FEED_KEYS
+from ..schemas import FEED_KEYS, WINE_REQUIRED_IN_WAREHOUSE
 from ..sources.feeds import Feeds
 
-WINE_REQUIRED_IN_WAREHOUSE = ["winename", "type", "elaborate", "abv", "body", "acidity",
-                              "country", "regionid", "regionname", "wineryid", "harmonize"]
-
 
 def _feed_map(feeds: Feeds) -> dict[str, DataFrame]:
     return {"wine_feed": feeds.wines, "winery_feed": feeds.wineries,

@@ -48,6 +48,10 @@ DECLARED_LENGTHS = {
     "picture_feed": {"snacks": 16, "url": 31},
 }
 
+# Wine columns that a warehouse table may not hold as null.
+WINE_REQUIRED_IN_WAREHOUSE = ["winename", "type", "elaborate", "abv", "body", "acidity",
+                              "country", "regionid", "regionname", "wineryid", "harmonize"]
+
 # Key column of each feed, and whether the key is unique only within a delivery.
 FEED_KEYS = {
     "wine_feed": ("wineid", True),

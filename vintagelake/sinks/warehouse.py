@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.lists import strip_brackets
 from ..operators.constraints import key_and_null_check
+from ..operators.star import StarTables
 from ..schemas import STAR_KEYS, STAR_SCHEMAS, WINES_TABLE, ddl
 
 NULLABLE = {"wine_url", "Vintages", "harmonize_url"}
 CLUSTER_KEYS = ["Type", "Country"]
+PUBLISHED_WINES = "wines_table_clustered"
+#: What a refresh leaves in the namespace.
+PUBLISHED = {**{n: s for n, s in STAR_SCHEMAS.items() if n != "wines_table"}, PUBLISHED_WINES: WINES_TABLE}
 
 
 class PublishError(ValueError):
@@ -52,31 +57,38 @@ def validate_star(tables: dict[str, DataFrame]) -> None:
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], namespace: str,
-            location: str | None = None) -> DataFrame:
+            location: str) -> DataFrame:
     """Full refresh of ``namespace``; returns table_name, row_count of what it holds.
 
-    Inputs must not be read from the namespace being replaced. The refresh is
-    repeatable: running it again, or after a stop part-way, ends the same.
+    All tables are first written to ``location``, a folder of this refresh alone,
+    under their declared schemas. Only then is the namespace dropped and made again
+    over the new files, which moves no data: a refresh that stops before leaves the
+    earlier tables as they were, and one that stops within that last step is
+    completed by running it again. The wines are staged in files of their own, which
+    never become a table of the namespace.
     """
     validate_star(tables)
+    for name, df in tables.items():
+        _declared(df, STAR_SCHEMAS[name]).write.parquet(f"{location}/{name}")
+    staging = spark.read.parquet(f"{location}/wines_table")
+    _declared(clustered_wines(staging), WINES_TABLE).write.parquet(f"{location}/{PUBLISHED_WINES}")
     spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE `{namespace}`{loc}")
-    for name in ("wineries_table", "regions_table", "harmonize_table", "joined_table"):
-        _load(spark, tables[name], namespace, name)
-    _load(spark, tables["wines_table"], namespace, "wines_table")
-    staging = spark.table(f"`{namespace}`.wines_table")
-    spark.sql(f"CREATE TABLE `{namespace}`.wines_table_clustered ({ddl(WINES_TABLE)}) USING parquet")
-    clustered_wines(staging).write.insertInto(f"`{namespace}`.wines_table_clustered")
-    spark.sql(f"DROP TABLE `{namespace}`.wines_table")
+    spark.sql(f"CREATE DATABASE `{namespace}` LOCATION '{location}/namespace'")
+    for name, schema in PUBLISHED.items():
+        spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({ddl(schema)}) USING parquet "
+                  f"LOCATION '{location}/{name}'")
     return table_counts(spark, namespace)
 
 
-def _load(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> None:
-    schema = STAR_SCHEMAS[name]
-    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({ddl(schema)}) USING parquet")
-    df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]) \
-        .write.insertInto(f"`{namespace}`.`{name}`")
+def _declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields])
+
+
+def published_star(spark: SparkSession, namespace: str) -> StarTables:
+    """The star tables that :func:`publish` left in ``namespace``."""
+    names = ("wineries_table", "regions_table", "harmonize_table", "joined_table")
+    return StarTables(wines_table=spark.table(f"`{namespace}`.{PUBLISHED_WINES}"),
+                      **{n: spark.table(f"`{namespace}`.{n}") for n in names})
 
 
 def table_counts(spark: SparkSession, namespace: str) -> DataFrame:

@@ -8,12 +8,15 @@ staged copy before the target is touched.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import ddl
-from ..session import run_folder
+from ..schemas import DECLARED_LENGTHS, FEED_SCHEMAS, WINE_REQUIRED_IN_WAREHOUSE, ddl
+from ..session import materialize, run_folder
 from ..sinks.csv_tables import read_csv, read_delimited_text
 
 
@@ -85,3 +88,76 @@ def append_batch(spark: SparkSession, batch: DataFrame, table: str, key: str,
     fresh.write.parquet(f"{stage}/fresh")
     spark.read.parquet(f"{stage}/fresh").select(*spark.table(table).columns).write.insertInto(table)
     return spark.table(table)
+
+
+#: Stored catalogue tables in the order they are loaded: their feed, key, required columns and references.
+CATALOGUE = {
+    "wineries": ("winery_feed", "wineryid", ["wineryname"], {}),
+    "wines": ("wine_feed", "wineid", WINE_REQUIRED_IN_WAREHOUSE, {"wineryid": "wineries"}),
+    "pictures": ("picture_feed", "snacks", [], {}),
+}
+
+
+def judge_rows(rows: DataFrame, stored: DataFrame, key: str, required: list[str], lengths: dict[str, int],
+               parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct ``rows`` with ``reasons``, what keeps each from being appended to ``stored``, ascending.
+
+    ``key``: the key is null, already stored, or shared by different rows. ``length``
+    and ``required``: a text is too long, or a required column null. ``reference``: a
+    non-null column of ``parents`` names no row there.
+    """
+    rows = rows.distinct()
+    taken = stored.select(key).unionByName(
+        rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key))
+    out = rows.join(taken.where(F.col(key).isNotNull()).distinct().withColumn("_taken", F.lit(True)), key, "left")
+    unknown = F.lit(False)
+    for column, parent in parents.items():
+        known = parent.where(F.col(column).isNotNull()).select(column, F.lit(True).alias(f"_{column}")).distinct()
+        out = out.join(known, column, "left")
+        unknown = unknown | (F.col(column).isNotNull() & F.col(f"_{column}").isNull())
+    too_long = reduce(or_, [F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in lengths.items()], F.lit(False))
+    missing = reduce(or_, [F.col(c).isNull() for c in required], F.lit(False))
+    reasons = F.array_compact(F.array(
+        F.when(F.col(key).isNull() | F.col("_taken").isNotNull(), F.lit("key")), F.when(too_long, F.lit("length")),
+        F.when(unknown, F.lit("reference")), F.when(missing, F.lit("required"))))
+    return out.select(*rows.columns, reasons.alias("reasons"))
+
+
+def _set_aside(rejected: DataFrame, stored: DataFrame, table: str) -> None:
+    """Add rejected rows to ``table`` unless they are there, or are copies of stored rows."""
+    def without(rows: DataFrame, others: DataFrame) -> DataFrame:
+        same = reduce(and_, [rows[c].eqNullSafe(others[c]) for c in others.columns])
+        return rows.join(others, same, "left_anti")
+
+    new = without(rejected, stored)
+    if rejected.sparkSession.catalog.tableExists(table):
+        new = materialize(without(new, rejected.sparkSession.table(table)), "rejected_rows")
+        new.write.insertInto(table)
+    else:
+        new.write.saveAsTable(table)
+
+
+def append_catalogue(spark: SparkSession, namespace: str, batch: dict[str, DataFrame],
+                     location: str | None = None) -> DataFrame:
+    """Append new wineries, wines and pictures to their stored tables, in that order.
+
+    Missing tables are created. Wines may name wineries of the same batch. Rows that
+    :func:`judge_rows` finds fault with go to ``<table>_rejects`` with their reasons;
+    stored rows never change. Appending a batch again, also after a stop half-way,
+    adds what is still missing and nothing twice. Returns table_name, row_key,
+    accepted and reasons of each distinct row of the batch.
+    """
+    out = None
+    for name, (feed, key, required, parents) in CATALOGUE.items():
+        if name not in batch:
+            continue
+        table = ensure_table(spark, namespace, name, FEED_SCHEMAS[feed], location)
+        judged = materialize(judge_rows(
+            batch[name].select(FEED_SCHEMAS[feed].names), spark.table(table), key, required, DECLARED_LENGTHS[feed],
+            {c: spark.table(f"`{namespace}`.{p}") for c, p in parents.items()}), "judged_rows")
+        _set_aside(judged.where(F.size("reasons") > 0), spark.table(table), f"`{namespace}`.{name}_rejects")
+        judged.where(F.size("reasons") == 0).drop("reasons").write.insertInto(table)
+        one = judged.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"),
+                            (F.size("reasons") == 0).alias("accepted"), "reasons")
+        out = one if out is None else out.unionByName(one)
+    return out
