@@ -35,6 +35,29 @@ def test_pages_with_little_besides_their_text():
         assert [x for x in text if x != "Menu"] == whole and text.count("Menu") < 9
 
 
+def test_names_that_only_mention_boilerplate():
+    for tag, names in (("div", "layout no-sidebar"), ("article", "post has-comments"), ("div", "content-with-ads")):
+        html = f'<body><{tag} class="{names}"><p>{LONG}</p></{tag}><div class="comments-list">{LONG}</div>'
+        assert pages.main_text(html) == LONG.strip()
+
+
+def test_steps_grow_in_proportion_to_nesting(monkeypatch):
+    closed, close = [], pages.PageLines._close
+
+    def counted(self, depth):
+        closed.append(len(self.open) - depth)
+        close(self, depth)
+
+    monkeypatch.setattr(pages.PageLines, "_close", counted)
+    for unit in ("<b><div>", "<div></i>", "<b><p>", "<p><b></div>"):
+        counts = []
+        for n in (500, 1000):
+            closed.clear()
+            assert pages.main_text(unit * n + "deep") == "deep"
+            counts.append(len(closed) + sum(closed))
+        assert counts[1] <= 2 * counts[0] + 9
+
+
 def test_odd_pages(spark):
     assert [pages.main_text(h) for h in (None, "", " ", "<", "<p", "<script>x", "plain words")] == [
         "", "", "", "<", "", "", "plain words"]

@@ -15,6 +15,7 @@ the names in their class, id and role, wherever they stand.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,10 +32,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that never hold main text.
 SKIPPED = frozenset("""aside button canvas datalist dialog footer form head iframe menu nav noscript object
     script select style svg template textarea title""".split())
-#: Words in class, id or role that mark boilerplate.
+#: Words that mark boilerplate where a class, id or role consists of them.
 LABELS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo
     related replies reply share sharing sidebar social sponsored subscribe toolbar widget""".split())
+#: Words that may stand beside them in such a name.
+PARTS = frozenset("""area bar block box container content group inner item items links list main outer page panel
+    post section site slot top bottom left right widget wrap wrapper""".split())
 #: Elements closed by the next of their kind, if nothing closed them before.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -50,6 +54,16 @@ TAG_START = re.compile(r"<[a-zA-Z/!?]")
 OUTSIDE = ("", False, 0, (0, 0), False)
 
 
+def marks_boilerplate(names: str) -> bool:
+    """Whether any of the blank-separated ``names`` says so as a whole.
+
+    ``cookie-notice`` and ``comments-list`` do; ``no-sidebar`` and ``has-comments`` tell
+    of the page around the text.
+    """
+    return any(not LABELS.isdisjoint(words) and words <= LABELS | PARTS
+               for words in (set(WORD.findall(name)) for name in names.lower().split()))
+
+
 class PageLines(HTMLParser):
     """Lines of a page: [text parts, tags, number of the enclosing article or 0, skipped, groups, own text].
 
@@ -61,9 +75,18 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, tuple[int, int], bool]] = []  # tag, skipped, article, groups, link
+        self.blocks: list[int] = []  # where block elements stand in it
+        self.held: Counter[str] = Counter()  # how many of each tag it holds
         self.articles = self.containers = 0
         self.lines: list[list] = [[[], 0, 0, False, (0, 0), False]]
 
+    def _close(self, depth: int) -> None:
+        """End all open elements from ``depth`` on."""
+        while len(self.open) > depth:
+            self.held[self.open.pop()[0]] -= 1
+        while self.blocks and self.blocks[-1] >= depth:
+            self.blocks.pop()
+
     def _line(self) -> None:
         _, skipped, article, groups, _ = self.open[-1] if self.open else OUTSIDE
         last = self.lines[-1]
@@ -77,21 +100,19 @@ class PageLines(HTMLParser):
             ended = SIBLINGS.get(tag, set()) | {"p"}
             if self.open and self.open[-1][0] not in ended and tag not in SIBLINGS:
                 # Inline elements left open inside a paragraph end with it.
-                tops = [x[0] for x in self.open[::-1]]
-                first = next((i for i, t in enumerate(tops) if t in BLOCKS), None)
-                if first is not None and tops[first] == "p":
-                    del self.open[len(self.open) - first - 1:]
+                if self.blocks and self.open[self.blocks[-1]][0] == "p":
+                    self._close(self.blocks[-1])
             while self.open and self.open[-1][0] in ended:
-                self.open.pop()
+                self._close(len(self.open) - 1)
         _, skipped, article, groups, link = self.open[-1] if self.open else OUTSIDE
         if tag not in VOID:
             if tag in ("article", "main") and not article and not skipped:
                 self.articles += 1
                 article = self.articles
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             hidden = any(k == "hidden" for k, _ in attrs)
             skipped = (skipped or hidden or tag in SKIPPED or tag == "header" and not article
-                       or tag not in ("html", "body", "main") and not LABELS.isdisjoint(WORD.findall(names)))
+                       or tag not in ("html", "body", "main") and marks_boilerplate(names))
             if tag in CONTAINERS:
                 self.containers += 1
                 groups = self.containers, groups[0]
@@ -100,6 +121,9 @@ class PageLines(HTMLParser):
             keys = {k for k, _ in attrs}
             # An anchor that only names a place in the page is no link.
             link = tag not in BLOCKS and (link or tag == "a" and ("href" in keys or keys.isdisjoint(("id", "name"))))
+            if tag in BLOCKS:
+                self.blocks.append(len(self.open))
+            self.held[tag] += 1
             self.open.append((tag, skipped, article, groups, link))
         if tag in BLOCKS:
             self._line()
@@ -109,10 +133,10 @@ class PageLines(HTMLParser):
         self.lines[-1][1] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.held[tag]:
+            while self.open[-1][0] != tag:
+                self._close(len(self.open) - 1)
+            self._close(len(self.open) - 1)
         if tag in BLOCKS:
             self._line()
 
