@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import summaries as stats
 from ..operators.current import unique_ratings
+from ..operators.liked_together import liked_together, wine_likes
 from ..operators.star import build_star
+from ..session import materialize
 from ..sources.feeds import Feeds
 
 
@@ -136,6 +138,15 @@ def similar_wines_by_foods(spark: SparkSession, folder: str) -> DataFrame:
     return similar_wines(_star(spark, folder).joined_table)
 
 
+def wines_liked_together(spark: SparkSession, folder: str, min_rating: float = 4.0,
+                         min_shared: int = 3) -> DataFrame:
+    """For each rated wine, the five wines most often liked by the same users."""
+    feeds = Feeds.load(spark, folder)
+    # A liked wine has a rating, so an accepted one is in the wine dimension.
+    likes = materialize(wine_likes(feeds.ratings, build_star(feeds).accepted, min_rating), "likes")
+    return liked_together(likes, min_shared=min_shared)
+
+
 def late_rating_share(spark: SparkSession, folder: str, lateness_days: int = 7) -> DataFrame:
     """Per month: ratings and the share that arrived more than a week behind the
     latest date already seen in arrival order; sizes stream state and watermarks."""
