@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import current as cur
 from ..operators import pairings as pair
+from ..operators.spellings import conform_catalogue
 from ..operators.star import build_star
 from ..operators.validation import accepted_of, quarantine_of, with_reasons
 from ..session import materialize, run_folder
@@ -25,6 +26,16 @@ def latest_wine_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return cur.current_wines(Feeds.load(spark, folder).wines)
 
 
+def conformed_catalogue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the current wines' types, countries and regions with one spelling each;
+    returns the table as written."""
+    target = target or run_folder(spark, "conformed_catalogue")
+    wines = cur.current_wines(Feeds.load(spark, folder).wines)
+    kept = wines.select("wineid", "type", "country", "regionid", "regionname")
+    conform_catalogue(materialize(kept, "catalogue_texts")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def validate_wine_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Check current wines; write accepted wines and the quarantine (wineid,
     fetched_at, reason); return the quarantine as written."""

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import constraints as con
-from ..operators import entities
+from ..operators import duplicates, entities
 from ..operators.current import current_wineries, current_wines, unique_ratings
 from ..operators.profile import profile
+from ..operators.star import build_star
+from ..operators.trace import trace_wines
 from ..schemas import FEED_KEYS, WINE_REQUIRED_IN_WAREHOUSE
 from ..sources.feeds import Feeds
 
@@ -67,3 +69,14 @@ def duplicate_winery_names(spark: SparkSession, folder: str) -> DataFrame:
 def winery_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Transitive winery groups linked by shared name key or website host."""
     return entities.entity_groups(current_wineries(Feeds.load(spark, folder).wineries))
+
+
+def pool_duplicate_wines(spark: SparkSession, folder: str) -> DataFrame:
+    """Wines probably held twice under slightly different names, with their pooled ratings."""
+    feeds = Feeds.load(spark, folder)
+    return duplicates.pool_duplicates(current_wines(feeds.wines), unique_ratings(feeds.ratings))
+
+
+def trace_missing_wines(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the dashboard shows each wine and, if not, at which step it dropped out."""
+    return trace_wines(build_star(Feeds.load(spark, folder)))
