@@ -43,6 +43,17 @@ def test_ids_of_stops_and_commas():
         assert words.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_random_texts():
+    rnd = random.Random(3)
+    # Latin letters, signs and control characters, contractions, marks, and texts that are never split.
+    signs = [*map(chr, range(0x250)), *"'sStTdDlLrReEvVmM' " * 9, "<|endoftext|>", "\u0301", "Σ", "中", "😀"]
+    texts = [None, "", *("".join(rnd.choices(signs, k=rnd.randrange(40))) for _ in range(5000))]
+    words, whole = packing.WordTokenizer(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    for text, ids in zip(texts, words.encode(texts), strict=True):
+        assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
+    assert words.encode([]) == []
+
+
 def test_pieces_rebuild_every_document(spark):
     rnd = random.Random(4)
     texts = [None, "", "  \n\t ", "Hello, WORLD! é É ﬁ <|endoftext|> \x85 a　b", "x" * 9000, "a\0b \0 c", "\u0301a e \u0301"]

@@ -15,7 +15,9 @@ by one block and at most one sequence per task ends early.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +33,17 @@ from pyspark.sql import functions as F
 END_ID = 2
 #: A character that is a token of its own between blanks.
 MARK = "\0"
+#: Letters and numbers of Latin-1, as ranges of a regular expression.
+LETTERS, NUMBERS = "a-zA-Zªµº\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9²³¹¼-¾"
+#: The vocabulary shows bytes that are no visible Latin-1 character as those from 256 on, in their order.
+BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 #: Penalties in tokens of padding: a cut at a sentence's end, and at a fixed step.
 SENTENCE_CUT, HARD_CUT = 2.0, 32.0
 #: Cost of a sequence of its own, so that short ones are not made for their own sake.
 SEQUENCE = 8.0
 STEP = 256
+#: Texts encoded at a time.
+TEXTS = 2000
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -43,31 +52,61 @@ class WordTokenizer:
     """Ids of whole texts, with the ids of blank-separated words remembered.
 
     The vocabulary never joins text across white space, so a text's ids are those
-    of its words in turn.
+    of its words in turn. Each distinct word of a call is looked up once.
     """
 
     def __init__(self, path: str, remembered: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.model = self.tokenizer.model
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        # How the vocabulary splits words, said for Latin-1 alone, and its texts that are never split.
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = re.compile(pattern.replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS)).findall
+        self.unsplit = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)").search
+        self.raw = [i.to_bytes(4, "little") for i in range(self.size)]
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.mark, = self.ids(MARK)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None] | pa.Array) -> list[np.ndarray]:
         """An array of unsigned 32-bit ids for each text; null is empty."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        if not len(texts):
+            return []
+        filled = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        split = pc.split_pattern(pc.replace_substring(filled, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.remembered:
             self.known.clear()
-        found = [list(map(self.known.get, w)) for w in words]
-        new = list({w for ws, fs in zip(words, found) if None in fs
-                    for w, f in zip(ws, fs) if f is None})
-        self.learn(new)
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, ws) if None in fs else fs), "<u4")
-                for ws, fs in zip(words, found)]
+            self.pieces.clear()
+        self.learn([w for w in names if w not in self.known])
+        ids = pa.array([self.known[w] for w in names], pa.large_binary()).take(words.indices)
+        _, ends, raw = ids.buffers()
+        ends = np.frombuffer(ends, "<i8", len(ids) + 1) // 4
+        return np.split(np.frombuffer(raw or b"", "<u4", ends[-1]), ends[split.offsets.to_numpy()[1:-1]])
 
     def learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``: many in one call, told apart by a mark between them."""
+        """Remember the ids of ``words``."""
+        other = []
+        for word in words:
+            # Latin-1 has no parts of characters, so only the case of such a word can change.
+            if word.isprintable() and (word.isascii() or max(word) <= "\xff") and not self.unsplit(word):
+                self.known[word] = b"".join([self.pieces.get(p) or self.piece(p) for p in self.split(word.lower())])
+            else:
+                other.append(word)
+        self.learn_marked(other)
+
+    def piece(self, text: str) -> bytes:
+        """The ids of a piece that the vocabulary does not split, remembered."""
+        shown = text if text.isascii() else text.encode().decode("latin-1").translate(BYTES)
+        ids = self.pieces[text] = b"".join([self.raw[t.id] for t in self.model.tokenize(shown)])
+        return ids
+
+    def learn_marked(self, words: list[str]) -> None:
+        """Remember the ids of any words: many in one call, told apart by a mark between them."""
         marked = [w for w in words if MARK in w]
         self.known.update((w, self.ids(w).tobytes()) for w in marked)
         plain = [w for w in words if MARK not in w] if marked else words
@@ -212,10 +251,9 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
 
         size = 0
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for first in range(0, len(texts), 500):
-                encoded = tokenizer.encode(texts[first:first + 500])
-                for doc_id, ids in zip(batch["doc_id"][first:first + 500].to_pylist(), encoded):
+            for first in range(0, batch.num_rows, TEXTS):
+                encoded = tokenizer.encode(batch["text"][first:first + TEXTS])
+                for doc_id, ids in zip(batch["doc_id"][first:first + TEXTS].to_pylist(), encoded):
                     ids = np.append(ids, np.uint32(END_ID))
                     waiting.append((doc_id, 0, len(ids), ids))
                     size += len(ids)
