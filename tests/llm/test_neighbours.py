@@ -1,8 +1,9 @@
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from vintagelake.llm.neighbours import chi_square_bound, nearest_neighbours
+from vintagelake.llm.neighbours import chi_square_bound, index_vectors, near_blocks, nearest_neighbours
 
 
 def test_chi_square_bound():
@@ -33,3 +34,19 @@ def test_recall_order_and_odd_rows(spark):
     assert [i for i, _ in got[0]] == list(range(50, 60))
     assert hits >= 0.95 * 10 * len(got)
     assert nearest_neighbours(df.limit(0)).collect() == []
+
+
+def test_queries_visit_the_blocks_around_them(spark):
+    rng = np.random.default_rng(2)
+    visited = []
+    for n in (4000, 16000):
+        # The table grows by new clusters, so that a query's surroundings stay as dense as they are.
+        centres = 5 * rng.normal(size=(n // 50, 16))
+        data = centres[rng.integers(0, len(centres), n)] + 0.1 * rng.normal(size=(n, 16))
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+        indexed = index_vectors(df, block_rows=250, sample_rows=2000)
+        assert indexed.count() == n and indexed.select("block").distinct().count() >= n // 500
+        queries = indexed.where("vec_id % 100 = 0").withColumn("within", F.lit(0.5))
+        visited.append(near_blocks(queries, indexed, chi_square_bound(0.99)).count() / (n // 100))
+    # Of the four times as many blocks, a query visits about as many as before.
+    assert visited[1] < 2 * max(visited[0], 1)

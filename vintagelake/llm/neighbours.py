@@ -2,29 +2,35 @@
 
 Gaussian projections to a few dimensions keep distances in distribution: the
 squared projected distance over the squared true one follows a chi-square law.
-Each block of vectors is indexed by a kd-tree over its projections. A query
-visits the leaves in order of projected distance and measures their vectors
-exactly, until the law says that anything nearer than its current k-th
-neighbour would, with the given confidence, have turned up already.
-
-Vectors are dealt into blocks and queries into chunks of bounded size; each task
-searches one chunk in one block, and only k rows per query leave it.
+Vectors are dealt into blocks by their place in the projected space, and each block
+is indexed by a kd-tree. A query visits leaves in order of projected distance and
+measures their vectors exactly, until the law says that anything nearer than its
+current k-th neighbour would, with the given confidence, have turned up already.
+
+Each query is searched in its own block first. The distance of its k-th neighbour there
+rules out, by the same law, all blocks that lie too far away, so a query visits the
+blocks around it and not the whole table. Blocks that hold more rows than a task should,
+as with many equal vectors, are split by hash, and so are the queries of a block.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import materialize_counted
+from ..session import materialize, materialize_counted
 
 #: Projected dimensions (even, so that the chi-square law has a closed form), and vectors in a leaf.
 PROJECTED, LEAF = 8, 64
+#: Fewest sampled vectors in a block.
+SAMPLED = 16
 
 
 def chi_square_bound(confidence: float, dimensions: int = PROJECTED) -> float:
@@ -37,11 +43,37 @@ def chi_square_bound(confidence: float, dimensions: int = PROJECTED) -> float:
     return high
 
 
+def basis(length: int, seed: int = 7) -> np.ndarray:
+    """The projection of vectors of a length, the same in every task."""
+    return np.random.default_rng(seed).standard_normal((length, PROJECTED))
+
+
+def halve(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Axis and value at which each node of a full binary tree of ``depth`` levels splits ``points``."""
+    axes, values, parts = np.zeros(2 ** depth, int), np.zeros(2 ** depth), {1: points}
+    for node in range(1, 2 ** depth):
+        part = parts.pop(node)
+        if len(part):
+            axes[node] = np.argmax(part.max(0) - part.min(0))
+            values[node] = np.median(part[:, axes[node]])
+        left = part[:, axes[node]] < values[node]
+        parts[2 * node], parts[2 * node + 1] = part[left], part[~left]
+    return axes, values
+
+
+def block_of(points: np.ndarray, axes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The leaf, from 0, that each point comes to in a tree of :func:`halve`."""
+    node = np.ones(len(points), int)
+    for _ in range(len(axes).bit_length() - 1):
+        node = 2 * node + (points[np.arange(len(points)), axes[node]] >= values[node])
+    return node - len(axes)
+
+
 class ProjectionTree:
     """kd-tree over projected vectors; leaves are runs of ``order``."""
 
-    def __init__(self, vectors: np.ndarray, seed: int = 7):
-        self.basis = np.random.default_rng(seed).standard_normal((vectors.shape[1], PROJECTED))
+    def __init__(self, vectors: np.ndarray):
+        self.basis = basis(vectors.shape[1])
         points = vectors @ self.basis
         order, leaves, waiting = np.arange(len(points)), [], [(0, len(points))]
         while waiting:
@@ -58,15 +90,18 @@ class ProjectionTree:
         self.first, self.after, self.low, self.high = (np.array(x) for x in zip(*leaves))
 
     def search(self, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int,
-               bound: float) -> tuple[np.ndarray, np.ndarray]:
-        """Distances and ids of the k nearest found, nearest first, without ``own``."""
+               bound: float, within: float) -> tuple[np.ndarray, np.ndarray]:
+        """Distances and ids of the k nearest found, nearest first, without ``own``.
+
+        ``within``: a distance at which k others are known already.
+        """
         point = query @ self.basis
         gap = np.maximum(np.maximum(self.low - point, point - self.high), 0)
         reach = (gap ** 2).sum(1)
         leaves = np.argsort(reach, kind="stable")
         best, names, at, step = np.zeros(0), np.zeros(0, np.int64), 0, 4
         while at < len(leaves):
-            if len(best) == k and reach[leaves[at]] > bound * best[-1] ** 2:
+            if reach[leaves[at]] > bound * within ** 2:
                 break
             rows = np.concatenate([self.order[self.first[x]:self.after[x]] for x in leaves[at:at + step]])
             rows = rows[ids[rows] != own]
@@ -74,6 +109,8 @@ class ProjectionTree:
             best, names = np.concatenate((best, far)), np.concatenate((names, ids[rows]))
             nearest = np.lexsort((names, best))[:k]
             best, names, at = best[nearest], names[nearest], at + step
+            if len(best) == k:
+                within = min(within, best[-1])
         return best, names
 
 
@@ -85,35 +122,73 @@ def usable(vectors: DataFrame) -> DataFrame:
             .where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)))
 
 
-def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, confidence: float = 0.99,
-                       block_rows: int = 8192) -> DataFrame:
-    """query_id, rank, vec_id, score: the ``k`` nearest found for each query.
+def index_vectors(vectors: DataFrame, block_rows: int, sample_rows: int) -> DataFrame:
+    """Stored vec_id, vector, length, block and the projections p0, p1, ... of usable ``vectors``.
 
-    Queries are the rows of ``vectors`` (vec_id, embedding) whose id is divisible
-    by ``every``, candidates all rows with another id; ``score`` is the Euclidean
-    distance in double precision, ties go to the smaller id. Null, zero or
-    non-finite vectors and rows without an id take no part, and vectors are
-    compared with those of their own length. Repeated rows count once.
+    Blocks are fitted on about ``sample_rows`` vectors and hold about ``block_rows`` each, or
+    more where the sample is too small for that many blocks. Every vector is in one.
     """
-    stored, rows = materialize_counted(usable(vectors).dropDuplicates(["vec_id"]), "vectors")
-    blocks = max(1, -(-rows // block_rows))
-    chunks = max(1, -(-rows // (every * block_rows)))
-    length = F.size("vector").alias("length")
-    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    data = stored.select("vec_id", "vector", length, deal(blocks, 1).alias("block"), each(chunks).alias("chunk"))
-    queries = (stored.where(F.col("vec_id") % every == 0)
-               .select("vec_id", "vector", length, deal(chunks, 2).alias("chunk"), each(blocks).alias("block")))
-    bound = chi_square_bound(confidence)
+    stored, rows = materialize_counted(
+        usable(vectors).dropDuplicates(["vec_id"]).withColumn("length", F.size("vector")), "vectors")
+    share = min(1.0, sample_rows / max(rows, 1))
+    drawn = stored.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).select("vector")
+    columns = [f"p{i}" for i in range(PROJECTED)]
+
+    def project(batches: Iterator[pa.RecordBatch], trees: dict | None) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["vector"]).to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths).tolist():
+                part = batch.filter(pa.array(lengths == length))
+                points = part["vector"].flatten().to_numpy().reshape(-1, length) @ basis(length)
+                out = dict(zip(columns, points.T)) | {"length": np.full(len(points), length, "int32")}
+                if trees is not None:
+                    block = block_of(points, *trees[length]) if length in trees else np.zeros(len(points), int)
+                    out |= {"vec_id": part["vec_id"], "vector": part["vector"], "block": block.astype("int32")}
+                yield pa.RecordBatch.from_pydict(out)
+
+    shape = ", ".join(f"{c} double" for c in columns) + ", length int"
+    sample = drawn.mapInArrow(lambda batches: project(batches, None), shape).toPandas()
+    trees = {}
+    for length, part in sample.groupby("length"):
+        blocks = min(len(part) / share / block_rows, len(part) / SAMPLED)
+        trees[length] = halve(part[columns].to_numpy(), max(0, math.ceil(math.log2(max(blocks, 1)))))
+    return materialize(stored.select("vec_id", "vector").mapInArrow(
+        lambda batches: project(batches, trees), f"{shape}, vec_id long, vector array<double>, block int"), "blocks")
+
+
+def near_blocks(queries: DataFrame, indexed: DataFrame, bound: float) -> DataFrame:
+    """``queries`` (rows of the index with ``within``) once per other block that may hold nearer vectors."""
+    sides = [f(f"p{i}").alias(f"{name}{i}") for i in range(PROJECTED) for f, name in ((F.min, "low"), (F.max, "high"))]
+    boxes = indexed.groupBy("length", F.col("block").alias("other")).agg(*sides)
+    gaps = [F.greatest(F.col(f"low{i}") - F.col(f"p{i}"), F.col(f"p{i}") - F.col(f"high{i}"), F.lit(0.0))
+            for i in range(PROJECTED)]
+    reach = sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
+    return (queries.join(boxes, "length").where((F.col("other") != F.col("block")) & (reach <= bound * F.col("within") ** 2))
+            .select("vec_id", "vector", "length", F.col("other").alias("block"), "within"))
+
+
+def search_blocks(indexed: DataFrame, visits: DataFrame, k: int, bound: float, block_rows: int) -> DataFrame:
+    """query_id, vec_id, score: up to ``k`` nearest of each part of the block that each visit names.
+
+    Both tables are read several times, so pass stored ones.
+    """
+    keys = ["length", "block"]
+    parts = lambda rows, name: rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+    plan = parts(indexed, "parts").join(parts(visits, "chunks"), keys)
+    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    data = indexed.join(plan, keys).select("vec_id", "vector", *keys, deal("parts", 1).alias("part"), each("chunks").alias("chunk"))
+    asked = visits.join(plan, keys).select(
+        "vec_id", "vector", "within", *keys, deal("chunks", 2).alias("chunk"), each("parts").alias("part"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
         if left.num_rows and right.num_rows:
             matrix = lambda t: np.stack(t["vector"].to_numpy())
-            base, ids, asked = matrix(left), left["vec_id"].to_numpy(), matrix(right)
+            base, ids = matrix(left), left["vec_id"].to_numpy()
             tree = ProjectionTree(base)
-            for query, own in zip(asked, right["vec_id"].to_pylist()):
-                far, names = tree.search(base, ids, query, own, k, bound)
+            for query, own, within in zip(matrix(right), right["vec_id"].to_pylist(), right["within"].to_pylist()):
+                far, names = tree.search(base, ids, query, own, k, bound, within)
                 found["query_id"] += [own] * len(names)
                 found["vec_id"] += names.tolist()
                 found["score"] += far.tolist()
@@ -121,8 +196,31 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, confid
                          "vec_id": pa.array(found["vec_id"], pa.int64()),
                          "score": pa.array(found["score"], pa.float64())})
 
-    keys = ["length", "block", "chunk"]
-    found = data.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(
+    keys += ["part", "chunk"]
+    return data.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
         search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+
+
+def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, confidence: float = 0.99,
+                       block_rows: int = 8192, sample_rows: int = 100_000) -> DataFrame:
+    """query_id, rank, vec_id, score: the ``k`` nearest found for each query.
+
+    Queries are the rows of ``vectors`` (vec_id, embedding) whose id is divisible
+    by ``every``, candidates all rows with another id; ``score`` is the Euclidean
+    distance in double precision, ties go to the smaller id. Null, zero or
+    non-finite vectors and rows without an id take no part, and vectors are
+    compared with those of their own length. Repeated rows count once.
+    ``sample_rows`` bounds the sample on which blocks are fitted.
+    """
+    bound = chi_square_bound(confidence)
+    indexed = index_vectors(vectors, block_rows, sample_rows)
+    queries = materialize(indexed.where(F.col("vec_id") % every == 0), "queries")
+    best = lambda rows: rows.withColumn("rank", F.row_number().over(
+        Window.partitionBy("query_id").orderBy("score", "vec_id"))).where(F.col("rank") <= k)
+    home = materialize(best(search_blocks(
+        indexed, queries.withColumn("within", F.lit(math.inf)), k, bound, block_rows)), "home_neighbours")
+    last = home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("within"))
+    known = queries.join(last, "vec_id", "left").withColumn("within", F.coalesce("within", F.lit(math.inf)))
+    visits = materialize(near_blocks(known, indexed, bound), "visits")
+    found = home.drop("rank").unionByName(search_blocks(indexed, visits, k, bound, block_rows))
+    return best(found).select("query_id", "rank", "vec_id", "score")
