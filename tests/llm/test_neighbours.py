@@ -1,9 +1,11 @@
 from collections import defaultdict
+from time import process_time
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from vintagelake.llm.neighbours import chi_square_bound, index_vectors, near_blocks, nearest_neighbours
+from vintagelake.llm.neighbours import (ProjectionTree, chi_square_bound, index_vectors, near_blocks,
+                                         nearest_neighbours)
 
 
 def test_chi_square_bound():
@@ -50,3 +52,25 @@ def test_queries_visit_the_blocks_around_them(spark):
         visited.append(near_blocks(queries, indexed, chi_square_bound(0.99)).count() / (n // 100))
     # Of the four times as many blocks, a query visits about as many as before.
     assert visited[1] < 2 * max(visited[0], 1)
+
+
+def test_many_queries_are_measured_against_a_leaf_at_once():
+    rng = np.random.default_rng(3)
+    data = rng.normal(size=(20000, 32))
+    data[5000:5040] = data[0]
+    ids, own = np.arange(20000), np.arange(0, 20000, 100)
+    within = np.full(len(own), np.inf)
+    tree = ProjectionTree(data)
+    start = process_time()
+    who, far, names = tree.search(data, ids, data[own], own, 10, chi_square_bound(0.99), within)
+    # Vectors without clusters: hardly a leaf can be ruled out, so each query meets nearly all vectors.
+    assert process_time() - start < 5
+    hits = 0
+    for i, query in enumerate(own):
+        exact = np.sqrt(((data - data[query]) ** 2).sum(1))
+        order = [x for x in np.lexsort((ids, exact)) if x != query][:10]
+        found = names[who == i].tolist()
+        assert len(found) == 10 and np.array_equal(far[who == i], exact[found])
+        hits += len(set(found) & set(order))
+    assert names[who == 0].tolist() == list(range(5000, 5010))
+    assert hits >= 0.95 * 10 * len(own)
