@@ -1,133 +1,130 @@
-"""Wines with alike food sets: the top-5 Jaccard neighbours of every wine.
-
-Exact top-k set-similarity join without scoring every pair of sets that share a
-popular food:
-
-1. Wines collapse to their distinct food sets (signatures). Per signature only
-   its member count and its six smallest wine ids are kept: with ties broken by
-   the smaller id, no other member can enter anyone's top five. The row limit is
-   planned as a partial group limit, so a signature held by a third of all
-   wines is cut to six rows per task before the shuffle.
-2. A lower bound ``t`` on each signature's fifth-best similarity comes from
-   cheap candidates: its own other members (similarity 1), for each of its
-   foods the six smallest signatures holding that food, and for each pair of
-   its four rarest foods the six smallest signatures holding both.
-3. A set B can reach similarity ``t`` with A only if t*|A| <= |B| <= |A|/t and
-   they share at least ceil(t*|A|) foods, so B shares a food with the first
-   |A| - ceil(t*|A|) + 1 foods of A in any fixed order. Foods are ordered rarest
-   first, so the probes mostly avoid the popular foods, and each probe is an
-   equi-join on (food, size of B) for the allowed sizes only.
-4. Surviving pairs are scored exactly, thresholds compared as integer ratios.
-   Each signature's six best candidates are ranked once and shared by its
-   members, each of which drops itself and keeps five.
+"""Wines with alike food sets: the top-5 Jaccard neighbours of every wine, exactly.
+
+1. Wines collapse to their distinct food sets (signatures). Per signature only its
+   six smallest wine ids are kept: with ties broken by the smaller id, no other member
+   can enter anyone's top five. The row limit is planned as a partial group limit, so a
+   signature held by a third of all wines is cut to six rows per task before the shuffle.
+2. Nearly all signatures share some popular food, so listing the pairs that do would
+   store a table that grows with the square of their number. Instead signatures are dealt
+   into blocks, and each task compares two blocks: the shared foods of all their pairs
+   are one product of two matrices of zeros and ones, taken in tiles of bounded size.
+   Of each tile only what can be among a signature's six best partners leaves it.
+3. The six best partners of each signature, itself included, hold the six best wines for
+   all its members, each of which drops itself and keeps five.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize, materialize_counted
+
 TOP = 5
+#: Most signatures in a block, and fewest, unless there are more than ``SPREAD`` blocks of them.
+LARGEST, SMALLEST, SPREAD = 65536, 1024, 16
+#: Signatures of either side in a tile.
+ROWS, COLUMNS = 512, 4096
 
 
-def _signatures(bridge: DataFrame, keep: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    pairs = bridge.select("WineID", "HarmonizeID").distinct()
-    sets = (pairs.groupBy("WineID").agg(F.array_sort(F.collect_list("HarmonizeID")).alias("sig"))
-            .withColumn("sid", F.concat_ws(",", F.col("sig").cast("array<string>"))))
+def _signatures(bridge: DataFrame, keep: int) -> tuple[DataFrame, DataFrame, int]:
+    """Stored (WineID, sid, sig) of each wine; stored (sid, sig, ids, first) of each set; the number of sets."""
+    sets = materialize(
+        bridge.select("WineID", "HarmonizeID").distinct()
+        .groupBy("WineID").agg(F.array_sort(F.collect_list("HarmonizeID")).alias("sig"))
+        .withColumn("sid", F.concat_ws(",", F.col("sig").cast("array<string>"))), "food_sets")
     first = Window.partitionBy("sid").orderBy("WineID")
     smallest = (sets.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= keep)
                 .groupBy("sid").agg(F.first("sig").alias("sig"),
                                     F.array_sort(F.collect_list("WineID")).alias("ids")))
-    counts = sets.groupBy("sid").agg(F.count(F.lit(1)).alias("n"))
-    sigs = smallest.join(counts, "sid").withColumn("a", F.size("sig"))
-    freq = pairs.groupBy(F.col("HarmonizeID").alias("food")).agg(F.count(F.lit(1)).alias("freq"))
-    return sets.select("WineID", "sid"), sigs, freq
+    sigs, n = materialize_counted(smallest.withColumn("first", F.col("ids")[0]), "signatures")
+    return sets, sigs, n
+
+
+class FoodSets:
+    """Food sets of an Arrow table (first, sig), by ascending ``first``."""
+
+    def __init__(self, table: pa.Table):
+        table = table.sort_by("first")
+        lists = table["sig"].combine_chunks()
+        self.first, self.foods = table["first"].to_numpy(), lists.flatten().to_numpy()
+        self.sizes = lists.value_lengths().to_numpy()
+        self.ends = np.concatenate(([0], np.cumsum(self.sizes)))
 
+    def matrix(self, start: int, stop: int, foods: np.ndarray) -> np.ndarray:
+        """A row per set, with 1 in the column of each of its ``foods``, which are sorted."""
+        sizes, named = self.sizes[start:stop], self.foods[self.ends[start]:self.ends[min(stop, len(self.sizes))]]
+        column = np.minimum(np.searchsorted(foods, named), len(foods) - 1)
+        known = foods[column] == named
+        out = np.zeros((len(sizes), len(foods)), np.float32)
+        out[np.repeat(np.arange(len(sizes)), sizes)[known], column[known]] = 1
+        return out
 
-def _score(cands: DataFrame, sigs: DataFrame) -> DataFrame:
-    """(sa, sb) pairs with i = |A and B|, u = |A or B|, and B's kept ids."""
-    a = sigs.select(F.col("sid").alias("sa"), F.col("sig").alias("sig_a"))
-    b = sigs.select(F.col("sid").alias("sb"), F.col("sig").alias("sig_b"), F.col("ids").alias("ids_b"))
-    j = cands.join(a, "sa").join(b, "sb")
-    i = F.size(F.array_intersect("sig_a", "sig_b"))
-    return j.select("sa", "sb", "ids_b", i.alias("i"),
-                    (F.size("sig_a") + F.size("sig_b") - i).alias("u"))
+
+def closest_sets(left: pa.Table, right: pa.Table, keep: int) -> pa.Table:
+    """first, partner, similarity: the ``keep`` most similar sets of ``right`` for each of ``left``.
+
+    Ties go to the smaller ``first``; sets without a common food are no partners.
+    """
+    a, b = FoodSets(left), FoodSets(right)
+    who, partner, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    # Candidates come by ascending id, so a later one must be better than the last one kept.
+    least, foods = np.zeros(len(a.first)), np.unique(b.foods)
+    for column in range(0, len(b.first), COLUMNS):
+        others, found = b.matrix(column, column + COLUMNS, foods), [(who, partner, score)]
+        for row in range(0, len(a.first), ROWS):
+            shared = (a.matrix(row, row + ROWS, foods) @ others.T).astype(float)
+            similarity = shared / (a.sizes[row:row + ROWS, None] + b.sizes[column:column + COLUMNS] - shared)
+            good = similarity > least[row:row + ROWS, None]
+            if not column and similarity.shape[1] > keep:
+                good &= similarity >= np.partition(similarity, -keep, axis=1)[:, -keep, None]
+            i, j = np.nonzero(good)
+            best = np.lexsort((j, -similarity[i, j], i))
+            i, j = i[best], j[best]
+            best = np.arange(len(i)) - np.searchsorted(i, i) < keep
+            i, j = i[best], j[best]
+            found.append((i + row, j + column, similarity[i, j]))
+        who, partner, score = map(np.concatenate, zip(*found))
+        order = np.lexsort((partner, -score, who))
+        rank = np.arange(len(who)) - np.searchsorted(who[order], who[order])
+        order, rank = order[rank < keep], rank[rank < keep]
+        who, partner, score = who[order], partner[order], score[order]
+        least[who[rank == keep - 1]] = score[rank == keep - 1]
+    return pa.table({"first": a.first[who], "partner": b.first[partner], "similarity": score})
 
 
 def similar_wines(bridge: DataFrame, top: int = TOP) -> DataFrame:
     """wineid, similar_wineid, rank (1..top), similarity for every bridged wine."""
     keep = top + 1
-    wines, sigs, freq = _signatures(bridge, keep)
-    postings = sigs.select("sid", "a", F.explode("sig").alias("food"))
-
-    # Step 2: a lower bound from own members and the smallest sets per food.
-    small = Window.partitionBy("food").orderBy("a", "sid")
-    smallest = (postings.withColumn("_rn", F.row_number().over(small)).where(F.col("_rn") <= keep)
-                .select("food", F.col("sid").alias("sb")))
-    single = (postings.select(F.col("sid").alias("sa"), "food").join(smallest, "food")
-              .select("sa", "sb"))
-    # Sets sharing two of A's rarest foods are closer candidates; each set lists
-    # the pairs among its four rarest foods, so this adds at most six rows per set.
-    rare = Window.partitionBy("sid").orderBy("freq", "food")
-    rarest4 = (postings.join(freq, "food").withColumn("_p", F.row_number().over(rare))
-               .where(F.col("_p") <= 4).groupBy("sid", "a")
-               .agg(F.array_sort(F.collect_list("food")).alias("_r")))
-    pair_rows = rarest4.select("sid", "a", F.explode(F.filter(
-        F.flatten(F.transform("_r", lambda x: F.transform("_r", lambda y: F.struct(
-            x.alias("f"), y.alias("g"))))), lambda p: p["f"] < p["g"])).alias("_pg"))
-    pair_post = pair_rows.select("sid", "a", F.col("_pg.f").alias("f"), F.col("_pg.g").alias("g"))
-    by_pair = Window.partitionBy("f", "g").orderBy("a", "sid")
-    pair_small = (pair_post.withColumn("_rn", F.row_number().over(by_pair))
-                  .where(F.col("_rn") <= keep).select("f", "g", F.col("sid").alias("sb")))
-    double = (pair_post.select(F.col("sid").alias("sa"), "f", "g").join(pair_small, ["f", "g"])
-              .select("sa", "sb"))
-    cheap = (single.unionByName(double).where(F.col("sa") != F.col("sb")).distinct())
-    scored = _score(cheap, sigs).select("sa", "i", "u", F.size("ids_b").alias("mult"))
-    own = sigs.where(F.col("n") > 1).select(
-        F.col("sid").alias("sa"), F.col("a").alias("i"), F.col("a").alias("u"),
-        F.least(F.col("n") - 1, F.lit(top)).alias("mult"))
-    bound_rows = scored.unionByName(own).withColumn("j", F.col("i") / F.col("u"))
-    order = Window.partitionBy("sa").orderBy(F.col("j").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    bounds = (bound_rows.withColumn("_cum", F.sum("mult").over(order))
-              .where(F.col("_cum") >= top)
-              .groupBy("sa").agg(F.max_by(F.struct("i", "u"), "j").alias("_t"))
-              .select("sa", F.col("_t.i").alias("i0"), F.col("_t.u").alias("u0")))
-    sig_t = (sigs.select(F.col("sid").alias("sa"), "a", "sig")
-             .join(bounds, "sa", "left").fillna(0, ["i0"]).fillna(1, ["u0"]))
-
-    # Step 3: probe the rarest foods of A for sets of allowed sizes.
-    need = F.ceil(F.col("i0") * F.col("a") / F.col("u0")).cast("int")
-    max_size = sigs.agg(F.max("a")).first()[0] or 0
-    probes = (sig_t.select("sa", "a", "i0", "u0", F.explode("sig").alias("food"))
-              .join(freq, "food"))
-    rarest = Window.partitionBy("sa").orderBy("freq", "food")
-    probes = (probes.withColumn("_pos", F.row_number().over(rarest))
-              .where(F.col("_pos") <= F.col("a") - need + 1))
-    bounded = probes.where(F.col("i0") > 0).select(
-        "sa", "food", F.explode(F.sequence(
-            need, F.least(F.floor(F.col("a") * F.col("u0") / F.col("i0")).cast("int"),
-                          F.lit(max_size)))).alias("b"))
-    by_size = postings.select("food", F.col("a").alias("b"), F.col("sid").alias("sb"))
-    found = bounded.join(by_size, ["food", "b"]).select("sa", "sb")
-    open_ended = (probes.where(F.col("i0") == 0).select("sa", "food")
-                  .join(postings.select("food", F.col("sid").alias("sb")), "food")
-                  .select("sa", "sb"))
-    cands = found.unionByName(open_ended).where(F.col("sa") != F.col("sb")).distinct()
-
-    # Step 4: exact scores at or above the bound; own members count as similarity 1.
-    passed = (_score(cands, sigs).join(bounds, "sa", "left").fillna(0, ["i0"]).fillna(1, ["u0"])
-              .where(F.col("i") * F.col("u0") >= F.col("i0") * F.col("u")))
-    others = passed.select("sa", F.explode("ids_b").alias("similar_wineid"),
-                           (F.col("i") / F.col("u")).alias("similarity"))
-    mates = sigs.select(F.col("sid").alias("sa"), F.explode("ids").alias("similar_wineid"),
-                        F.lit(1.0).alias("similarity"))
-    best = Window.partitionBy("sa").orderBy(F.col("similarity").desc(), F.col("similar_wineid"))
-    per_sig = (others.unionByName(mates).withColumn("_r", F.row_number().over(best))
-               .where(F.col("_r") <= keep).drop("_r"))
-    ranked = Window.partitionBy("WineID").orderBy(F.col("similarity").desc(),
-                                                  F.col("similar_wineid"))
-    return (wines.withColumnRenamed("sid", "sa").join(per_sig, "sa")
+    wines, sigs, n = _signatures(bridge, keep)
+    blocks = max(1, math.ceil(n / LARGEST), min(SPREAD, math.ceil(n / SMALLEST)))
+    own = F.pmod(F.xxhash64("first"), F.lit(blocks)).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asked = sigs.select("first", "sig", own.alias("block"), each.alias("other"))
+    offered = sigs.select("first", "sig", own.alias("other"), each.alias("block"))
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows and right.num_rows:
+            return closest_sets(left, right, keep)
+        return pa.table({"first": pa.array([], pa.int64()), "partner": pa.array([], pa.int64()),
+                         "similarity": pa.array([], pa.float64())})
+
+    found = asked.groupBy("block", "other").cogroup(offered.groupBy("block", "other")).applyInArrow(
+        compare, "first long, partner long, similarity double")
+    nearest = Window.partitionBy("first").orderBy(F.col("similarity").desc(), "partner")
+    partners = found.withColumn("_r", F.row_number().over(nearest)).where(F.col("_r") <= keep).drop("_r")
+
+    best = Window.partitionBy("first").orderBy(F.col("similarity").desc(), "similar_wineid")
+    per_sig = (partners.join(sigs.select(F.col("first").alias("partner"), "ids"), "partner")
+               .select("first", F.explode("ids").alias("similar_wineid"), "similarity")
+               .withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= keep)
+               .join(sigs.select("first", "sid"), "first").select("sid", "similar_wineid", "similarity"))
+    ranked = Window.partitionBy("WineID").orderBy(F.col("similarity").desc(), "similar_wineid")
+    return (wines.select("WineID", "sid").join(per_sig, "sid")
             .where(F.col("WineID") != F.col("similar_wineid"))
             .withColumn("rank", F.row_number().over(ranked).cast("int"))
             .where(F.col("rank") <= top)
