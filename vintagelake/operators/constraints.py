@@ -38,7 +38,11 @@ def primary_key_violations(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def foreign_key_violations(current_wines: DataFrame, winery_feed: DataFrame,
                            ratings: DataFrame, wine_feed: DataFrame) -> DataFrame:
-    """child_table, child_key, missing_key for references to unknown parents."""
+    """child_table, child_key, missing_key for references to unknown parents.
+
+    ``ratings`` may hold copies of a rating, which count once. They are dropped from the
+    violations alone, so no task has to hold the ids of all ratings.
+    """
     wineries = winery_feed.select("wineryid").where(F.col("wineryid").isNotNull()).distinct()
     wines = wine_feed.select("wineid").where(F.col("wineid").isNotNull()).distinct()
     bad_wines = (current_wines.where(F.col("wineryid").isNotNull())
@@ -46,7 +50,7 @@ def foreign_key_violations(current_wines: DataFrame, winery_feed: DataFrame,
                  .select(F.lit("wine_feed").alias("child_table"), F.col("wineid").alias("child_key"),
                          F.col("wineryid").alias("missing_key")))
     bad_ratings = (ratings.where(F.col("wineid").isNotNull())
-                   .join(wines, "wineid", "left_anti")
+                   .join(wines, "wineid", "left_anti").dropDuplicates(["ratingid"])
                    .select(F.lit("rating_feed").alias("child_table"),
                            F.col("ratingid").alias("child_key"), F.col("wineid").alias("missing_key")))
     return bad_wines.unionByName(bad_ratings)

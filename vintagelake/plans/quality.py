@@ -29,7 +29,7 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Current wines naming an unknown winery; ratings naming an unknown wine."""
     f = Feeds.load(spark, folder)
     return con.foreign_key_violations(current_wines(f.wines), f.wineries,
-                                      unique_ratings(f.ratings), f.wines)
+                                      f.ratings, f.wines)
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
