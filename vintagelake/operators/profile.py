@@ -1,44 +1,34 @@
 """Column profile of a table: rows, nulls, distinct values and text lengths.
 
-Counting distinct values of many columns with separate ``countDistinct``
-aggregates makes Spark expand every row once per column and shuffle that many
-copies. Here every row is unpivoted to (column, value-as-text) and reduced with
-one partial aggregate on (column, value), then per column: one shuffle, and
-hot values shrink map-side.
+Counting distinct values of many columns in one aggregate makes every task hold the
+values of all of them at once. Here each column is read and grouped on its own, by its
+own type, so that a task holds the distinct values of one column of its rows; hot
+values shrink before the shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _as_text(field: T.StructField):
-    c = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        # 0.0 and -0.0 are one value, as Spark's own distinct treats them.
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-    return c.cast("string")
+def _column_profile(df: DataFrame, table: str, field: T.StructField) -> DataFrame:
+    values = df.select(F.col(f"`{field.name}`").alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("_n"))
+    length = F.char_length("v") if isinstance(field.dataType, T.StringType) else F.lit(None)
+    return values.agg(
+        F.sum("_n").alias("rows"), F.sum(F.when(F.col("v").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
+        F.count("v").alias("distinct_values"), F.min(length).cast("int").alias("min_length"),
+        F.max(length).cast("int").alias("max_length"),
+    ).where(F.col("rows") > 0).select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "rows",
+                                      "nulls", "distinct_values", "min_length", "max_length")
 
 
 def profile(df: DataFrame, table: str) -> DataFrame:
-    """table_name, column_name, rows, nulls, distinct_values, min_length, max_length."""
-    fields = df.schema.fields
-    cells = F.array(*[F.struct(F.lit(f.name).alias("c"), _as_text(f).alias("v"),
-                               F.lit(isinstance(f.dataType, T.StringType)).alias("t"))
-                      for f in fields])
-    per_value = (df.select(F.explode(cells).alias("_x"))
-                 .groupBy(F.col("_x.c").alias("column_name"), F.col("_x.v").alias("v"),
-                          F.col("_x.t").alias("is_text"))
-                 .agg(F.count(F.lit(1)).alias("_n")))
-    return (per_value.groupBy("column_name", "is_text")
-            .agg(F.sum("_n").alias("rows"),
-                 F.sum(F.when(F.col("v").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
-                 F.count("v").alias("distinct_values"),
-                 F.min(F.when(F.col("is_text"), F.char_length("v"))).alias("min_length"),
-                 F.max(F.when(F.col("is_text"), F.char_length("v"))).alias("max_length"))
-            .select(F.lit(table).alias("table_name"), "column_name",
-                    F.col("rows").cast("long").alias("rows"), F.col("nulls").cast("long").alias("nulls"),
-                    "distinct_values", F.col("min_length").cast("int").alias("min_length"),
-                    F.col("max_length").cast("int").alias("max_length")))
+    """table_name, column_name, rows, nulls, distinct_values, min_length, max_length.
+
+    A table without rows has none here either.
+    """
+    return reduce(DataFrame.unionByName, (_column_profile(df, table, field) for field in df.schema.fields))
