@@ -1,7 +1,10 @@
 """Checks and readers whose tasks hold only their share of a large feed."""
 
+import json
+
 from vintagelake.operators.constraints import foreign_key_violations
 from vintagelake.operators.profile import profile
+from vintagelake.sources.json_feeds import read_wine_payloads
 
 
 def test_copies_of_a_rating_are_one_violation(spark):
@@ -19,3 +22,14 @@ def test_a_profile_groups_one_column_at_a_time(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("t", "id", 3, 0, 2, None, None), ("t", "name", 3, 1, 2, 1, 3), ("t", "x", 3, 1, 1, None, None)]
     assert "explode" not in found._jdf.queryExecution().toString()
+
+
+def test_many_tasks_read_one_wine_payload(spark, tmp_path):
+    # Made-up wines on a single line.
+    records = [{"wineid": i, "winename": f'[{{"wineid": {i}', "fetched_at": "2020-01-01T00:00:00.000001Z"}
+               for i in range(200)]
+    (tmp_path / "delivery").mkdir()
+    (tmp_path / "delivery" / "wine.json").write_text(json.dumps(records))
+    read = read_wine_payloads(spark, [f"file://{tmp_path}"], size=4000)
+    assert read.rdd.getNumPartitions() > 3
+    assert sorted((r.WineID, r.WineName) for r in read.collect()) == [(r["wineid"], r["winename"]) for r in records]
