@@ -34,3 +34,12 @@ def test_equals_a_count_of_every_pair(spark, seed, everywhere, active_users):
 
 def test_no_likes_give_no_rows(spark):
     assert liked_together(spark.createDataFrame([], "userid long, wineid long")).count() == 0
+
+
+def test_pairs_are_counted_by_many_tasks(spark, monkeypatch):
+    # Made-up likes: 200 users with 8 wines each, 5,600 pairs.
+    monkeypatch.setattr("vintagelake.operators.liked_together.TASK_PAIRS", 500)
+    rnd = random.Random(5)
+    likes = {(user, wine) for user in range(200) for wine in rnd.sample(range(50), 8)}
+    found = liked_together(spark.createDataFrame(sorted(likes), "userid long, wineid long"), active_users=0)
+    assert {tuple(r) for r in found.collect()} == brute_force(likes, 5, 3)
