@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
 from vintagelake.schemas import RATING_FEED
-from vintagelake.streaming.ratings import STATE_STORE, append_unseen, dedupe_stream, weekly_trending_stream
+from vintagelake.streaming.ratings import (STATE_STORE, append_unseen, dedupe_stream, rating_averages_stream,
+                                           weekly_trending_stream)
 
 
 def test_state_is_kept_in_rocksdb(spark, tmp_path):
@@ -39,3 +42,11 @@ def test_seen_ids_are_no_state(spark, tmp_path):
     rows = spark.read.parquet(sink).collect()
     assert sorted(r.userid for r in rows) == [*range(9), 12]
     assert [r.rating for r in rows if r.ratingid == 3] == [4.0]
+
+
+@pytest.mark.parametrize("stream", [rating_averages_stream])
+def test_state_holds_results_only(spark, tmp_path, stream):
+    resent(spark, f"{tmp_path}/source")
+    got = stream(spark, f"{tmp_path}/source", f"{tmp_path}/checkpoint", f"{tmp_path}/sink", files_per_batch=1)
+    assert sum(r.ratings for r in got.collect()) == 9
+    assert [p.name for p in (tmp_path / "checkpoint/state").iterdir() if p.name.isdigit()] == ["0"]
