@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 
 from vintagelake.schemas import RATING_FEED
-from vintagelake.streaming.ratings import (STATE_STORE, append_unseen, dedupe_stream, rating_averages_stream,
-                                           weekly_trending_stream)
+from vintagelake.streaming.ratings import (STATE_STORE, append_unseen, daily_counts_stream, dedupe_stream,
+                                           rating_averages_stream, weekly_trending_stream)
 
 
 def test_state_is_kept_in_rocksdb(spark, tmp_path):
@@ -44,7 +44,7 @@ def test_seen_ids_are_no_state(spark, tmp_path):
     assert [r.rating for r in rows if r.ratingid == 3] == [4.0]
 
 
-@pytest.mark.parametrize("stream", [rating_averages_stream])
+@pytest.mark.parametrize("stream", [rating_averages_stream, daily_counts_stream])
 def test_state_holds_results_only(spark, tmp_path, stream):
     resent(spark, f"{tmp_path}/source")
     got = stream(spark, f"{tmp_path}/source", f"{tmp_path}/checkpoint", f"{tmp_path}/sink", files_per_batch=1)
