@@ -120,3 +120,10 @@ def test_rare_pairs_count_as_much_as_listed_ones(spark, monkeypatch):
     monkeypatch.setattr(lm, "PAIRS", 25)
     for r in lm.score_texts(df, VOCABULARY).collect():
         assert math.isclose(r["score"], whole[r["doc_id"]], rel_tol=1e-3)
+
+
+def test_words_that_never_return_are_forgotten():
+    tokenizer = lm.model_tokenizer(VOCABULARY)
+    for i in range(0, 600_000, 50_000):
+        tokenizer.encode([" ".join(map(str, range(i, i + 50_000)))])
+    assert len(tokenizer.known) <= lm.REMEMBERED + 50_000
